@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.operators.carry import DEFAULT_SHARD_WIDTH, last_marker_before
+from slotwise.operators.carry import DEFAULT_SHARD_WIDTH, cut_lineage, last_marker_before
 
 EVENT_KEY = ["source_id", "lsn", "event_index"]
 TABLE_KEY = ["source_id", "schema", "table"]
@@ -133,7 +133,7 @@ def _with_lives(events: DataFrame, shard_width: int) -> DataFrame:
         events.withColumn("_tm", trunc_marker), TABLE_KEY, ORDER, "_tm", "_trunc_before",
         shard_width=shard_width,
     ).drop("_tm")
-    roles = identity_roles(t)
+    roles = cut_lineage(identity_roles(t))
     boundary = F.when(F.col("role").isin("insert", "end"), F.struct(_order().alias("o"), F.col("role").alias("r")))
     roles = last_marker_before(
         roles.withColumn("_bm", boundary), IDENTITY, ORDER, "_bm", "_last_b",
@@ -145,7 +145,7 @@ def _with_lives(events: DataFrame, shard_width: int) -> DataFrame:
         F.col("_last_b.r") == "end", F.col("_last_b.o")
     )
     life = F.greatest(F.coalesce(id_start, NO_ORDER), F.coalesce(F.col("_trunc_before"), NO_ORDER))
-    return roles.withColumn("life", life).drop("_last_b")
+    return cut_lineage(roles.withColumn("life", life).drop("_last_b"))
 
 
 def carry_unchanged(events: DataFrame, shard_width: int = DEFAULT_SHARD_WIDTH) -> DataFrame:
@@ -170,7 +170,7 @@ def carry_unchanged(events: DataFrame, shard_width: int = DEFAULT_SHARD_WIDTH) -
         cand_cols, TABLE_KEY + ["c"], "left_semi"
     ).select(*base, "c", F.struct(F.col("v").alias("v")).alias("_vm"))
     found = last_marker_before(
-        candidates.unionByName(values), IDENTITY + ["life", "c"], ORDER, "_vm", "_prev_v",
+        cut_lineage(candidates.unionByName(values)), IDENTITY + ["life", "c"], ORDER, "_vm", "_prev_v",
         shard_width=shard_width,
     ).where(F.col("_vm").isNull())
     per_event = found.groupBy(*EVENT_KEY).agg(
@@ -181,9 +181,9 @@ def carry_unchanged(events: DataFrame, shard_width: int = DEFAULT_SHARD_WIDTH) -
     filled = F.when(
         F.col("_fill").isNull() | (F.size("_fill") == 0), F.col("after")
     ).otherwise(F.map_concat(F.col("after"), F.map_from_entries(F.col("_fill"))))
-    return out.withColumn("filled_after", filled).withColumn(
+    return cut_lineage(out.withColumn("filled_after", filled).withColumn(
         "carried_missing", F.coalesce(F.col("_missing"), F.array().cast("array<string>"))
-    ).drop("_fill", "_missing")
+    ).drop("_fill", "_missing"))
 
 
 def current_state(events: DataFrame, shard_width: int = DEFAULT_SHARD_WIDTH) -> DataFrame:

@@ -86,3 +86,56 @@ def last_marker_before_plain(
     upper = 0 if inclusive else -1
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     return df.withColumn(out, F.last(F.col(marker), ignorenulls=True).over(w))
+
+
+def running_total(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    how: str = "sum",
+    shard_width: int = DEFAULT_SHARD_WIDTH,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Add column ``out``: running ``sum`` or ``max`` of ``value`` over the same ``keys``.
+
+    The same three steps as :func:`last_marker_before`: per-shard totals,
+    a carry-in from the shards before, then a running window inside the
+    shard.  Nulls are skipped; a running sum with nothing before is null.
+    """
+    if how not in ("sum", "max"):
+        raise ValueError("how must be 'sum' or 'max'")
+    agg = F.sum if how == "sum" else F.max
+    keys = list(keys)
+    order = list(order)
+    shard = F.floor(F.col(order[0]) / F.lit(shard_width)).cast("bigint")
+    d = df.withColumn("_shard", shard).repartition(*[F.col(k) for k in keys], F.col("_shard"))
+    summary = d.groupBy(*keys, "_shard").agg(agg(F.col(value)).alias("_shard_total"))
+    w_carry = Window.partitionBy(*keys).orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, "_shard", agg("_shard_total").over(w_carry).alias("_carry")).where(
+        F.col("_carry").isNotNull()
+    )
+    upper = 0 if inclusive else -1
+    w_local = Window.partitionBy(*keys, "_shard").orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
+    local = d.withColumn("_local", agg(F.col(value)).over(w_local))
+    joined = local.join(carry, on=keys + ["_shard"], how="left")
+    if how == "sum":
+        total = F.when(
+            F.col("_local").isNull() & F.col("_carry").isNull(), F.lit(None)
+        ).otherwise(F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0)))
+    else:
+        total = F.greatest(F.col("_local"), F.col("_carry"))
+    return joined.withColumn(out, total).drop("_local", "_carry", "_shard")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's checkpoint folder and continue from the saved copy.
+
+    Operators that read one input several times (a carry reads it twice, a
+    self join twice more) would otherwise repeat its whole plan in every
+    branch.  Without a checkpoint folder the plan is returned unchanged.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df

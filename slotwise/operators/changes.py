@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.operators.carry import DEFAULT_SHARD_WIDTH
+from slotwise.operators.carry import DEFAULT_SHARD_WIDTH, cut_lineage
 from slotwise.operators.decode import decode_frames
 from slotwise.operators.relations import (
     name_full_row,
@@ -55,8 +55,13 @@ def named_events(seq_msgs: DataFrame, history: DataFrame) -> DataFrame:
     return named.withColumn("arity_ok", arity_ok)
 
 
-def shape_changes(named: DataFrame) -> DataFrame:
-    """Named events -> contract rows (plus source_id, session_id, end_lsn)."""
+def shape_changes(named: DataFrame, extended: bool = False) -> DataFrame:
+    """Named events -> contract rows (plus source_id, session_id, end_lsn).
+
+    With ``extended`` the rows also keep ``commit_seq`` and ``commit_recv_ts``
+    (the COMMIT frame that closed the transaction) and ``column_names`` (the
+    columns of the relation version in force).
+    """
     ok = named.where(F.col("arity_ok"))
     is_trunc = F.col("kind") == "truncate"
     after = F.when(F.col("kind").isin("insert", "update"), name_full_row(F.col("columns"), F.col("new_tuple")))
@@ -86,6 +91,14 @@ def shape_changes(named: DataFrame) -> DataFrame:
         F.col("wal_start").alias("lsn"),
         "commit_lsn", "end_lsn",
         F.col("commit_ts").alias("commit_timestamp"),
+        *(
+            [
+                "commit_seq", "commit_recv_ts",
+                F.transform("columns", lambda c: c["name"]).alias("column_names"),
+            ]
+            if extended
+            else []
+        ),
     )
 
 
@@ -93,6 +106,7 @@ def build_changes(
     frames: DataFrame,
     shard_width: int = DEFAULT_SHARD_WIDTH,
     messages: DataFrame | None = None,
+    extended: bool = False,
 ) -> DataFrame:
     """Raw frames -> one change event per committed change, whole transactions only.
 
@@ -102,10 +116,10 @@ def build_changes(
     session redelivers it.  Rows are named by the latest RELATION of their
     relation id earlier in the same session.
     """
-    msgs = messages if messages is not None else decode_frames(frames)
-    seq_msgs = sequence_messages(msgs, shard_width=shard_width)
+    msgs = cut_lineage(messages if messages is not None else decode_frames(frames))
+    seq_msgs = cut_lineage(sequence_messages(msgs, shard_width=shard_width))
     history = relation_history(msgs)
-    return shape_changes(named_events(seq_msgs, history))
+    return shape_changes(named_events(seq_msgs, history), extended=extended)
 
 
 def dedup_events(changes: DataFrame) -> DataFrame:

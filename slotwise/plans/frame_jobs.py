@@ -163,3 +163,65 @@ def key_move_chains(spark: SparkSession, root: str) -> DataFrame:
     moves = apply.split_key_change(ch).where(F.col("moved_from").isNotNull())
     current = apply.current_state(changes.dedup_events(ch))
     return apply.key_move_chains(moves, current)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs
+# that only need BEGIN and COMMIT frames, whose layouts are fixed-width.
+
+_VALID_FRAMES = "(SELECT DISTINCT ON (source_id, session_id, seq) * FROM frames)"
+
+BOUNDARY_FRAMES_SQL = f"""
+SELECT source_id, session_id, seq, recv_ts, 'begin' AS kind,
+       ('0x' || substr(hex(payload), 3, 16))::UBIGINT::BIGINT AS lsn_a,
+       NULL::BIGINT AS lsn_b,
+       ('0x' || substr(hex(payload), 19, 16))::UBIGINT::BIGINT AS ts_pg,
+       ('0x' || substr(hex(payload), 35, 8))::BIGINT AS xid
+FROM {_VALID_FRAMES} WHERE octet_length(payload) = 21 AND substr(hex(payload), 1, 2) = '42'
+UNION ALL
+SELECT source_id, session_id, seq, recv_ts, 'commit',
+       ('0x' || substr(hex(payload), 5, 16))::UBIGINT::BIGINT,
+       ('0x' || substr(hex(payload), 21, 16))::UBIGINT::BIGINT,
+       ('0x' || substr(hex(payload), 37, 16))::UBIGINT::BIGINT,
+       NULL::BIGINT
+FROM {_VALID_FRAMES} WHERE octet_length(payload) = 26 AND substr(hex(payload), 1, 2) = '43'
+"""
+
+REPLICATION_LAG_SQL = f"""
+WITH c AS (SELECT * FROM ({BOUNDARY_FRAMES_SQL}) WHERE kind = 'commit'),
+l AS (
+    SELECT source_id,
+           make_timestamp((floor(epoch_us(recv_ts) / 3600000000) * 3600000000)::BIGINT) AS hour,
+           (epoch_us(recv_ts) - (ts_pg + 946684800000000)) / 1000.0 AS lag_ms
+    FROM c
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY source_id, hour ORDER BY lag_ms) AS rn,
+           count(*) OVER (PARTITION BY source_id, hour) AS n
+    FROM l
+)
+SELECT source_id, hour, any_value(n) AS n,
+       min(lag_ms) FILTER (WHERE rn >= greatest(ceil(n * 0.5), 1)) AS p50_ms,
+       min(lag_ms) FILTER (WHERE rn >= greatest(ceil(n * 0.95), 1)) AS p95_ms,
+       max(lag_ms) AS max_ms
+FROM r GROUP BY ALL
+"""
+
+TRANSACTION_INVARIANTS_SQL = f"""
+WITH bc AS (
+    SELECT *, lag(kind) OVER w AS p_kind, lag(seq) OVER w AS p_seq, lag(lsn_a) OVER w AS p_final,
+           lag(ts_pg) OVER w AS p_ts, lag(xid) OVER w AS p_xid
+    FROM ({BOUNDARY_FRAMES_SQL}) WINDOW w AS (PARTITION BY source_id, session_id ORDER BY seq)
+), pairs AS (
+    SELECT source_id, session_id, p_seq AS begin_seq, seq AS commit_seq,
+           p_final IS DISTINCT FROM lsn_a AS lsn_mismatch,
+           p_ts IS DISTINCT FROM ts_pg AS ts_mismatch,
+           coalesce(lsn_b <= lsn_a, true) AS end_not_after,
+           p_xid AS xid
+    FROM bc WHERE kind = 'commit' AND p_kind = 'begin'
+), ordered AS (
+    SELECT *, coalesce(xid < lag(xid) OVER (PARTITION BY source_id, session_id ORDER BY begin_seq), false)
+              AS xid_decrease
+    FROM pairs
+)
+SELECT source_id, session_id, begin_seq, commit_seq, lsn_mismatch, ts_mismatch, end_not_after, xid_decrease
+FROM ordered WHERE lsn_mismatch OR ts_mismatch OR end_not_after
+"""

@@ -23,7 +23,11 @@ EVENT_KEY = ["source_id", "lsn", "event_index"]
 TABLE_KEY = ["source_id", "schema", "table"]
 IDENTITY = ["source_id", "schema", "table", "row_id"]
 ORDER = ["commit_lsn", "event_index"]
-NO_ORDER = F.struct(F.lit(-1).cast("bigint").alias("commit_lsn"), F.lit(-1).cast("bigint").alias("event_index"))
+
+
+def _no_order() -> Column:
+    """An order before every event."""
+    return F.struct(F.lit(-1).cast("bigint").alias("commit_lsn"), F.lit(-1).cast("bigint").alias("event_index"))
 
 
 def _order() -> Column:
@@ -144,7 +148,7 @@ def _with_lives(events: DataFrame, shard_width: int) -> DataFrame:
     id_start = F.when(F.col("_last_b.r") == "insert", F.col("_last_b.o")).when(
         F.col("_last_b.r") == "end", F.col("_last_b.o")
     )
-    life = F.greatest(F.coalesce(id_start, NO_ORDER), F.coalesce(F.col("_trunc_before"), NO_ORDER))
+    life = F.greatest(F.coalesce(id_start, _no_order()), F.coalesce(F.col("_trunc_before"), _no_order()))
     return cut_lineage(roles.withColumn("life", life).drop("_last_b"))
 
 

@@ -1,0 +1,111 @@
+"""Apply one micro-batch of change events to a current-state table.
+
+The state has two parts:
+
+* rows: one per row identity (source_id, schema, table, row_id) with the
+  last image (``row``, unsent values already filled), the order
+  (commit_lsn, event_index) of the change that produced it and ``live``
+  (false for a tombstone left by a delete or a key move);
+* truncates: the order of the last truncate per (source_id, schema, table).
+
+An event at or below the stored order of any identity it touches, or at or
+below the last truncate of its table, is an old replay and changes nothing;
+so applying the same micro-batch twice gives the state of applying it once,
+and a replayed insert cannot bring back a deleted row.  The surviving events
+are applied together with the stored rows they touch (each stored row enters
+as an insert at its stored order) by the batch current-state operator, which
+handles unsent values, key moves, deletes and truncates.  Untouched rows are
+kept as they are, minus rows of tables truncated in this micro-batch.
+
+Work per micro-batch is a join of the batch's identities against the state
+(shuffled by identity) plus a rewrite of the state; the state is written as a
+new version per batch, so a failed write never damages the version before.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slotwise.operators.apply import IDENTITY, TABLE_KEY, current_state, identity_roles, last_truncates
+from slotwise.operators.changes import EVENT_KEY
+
+STATE_SCHEMA = (
+    "source_id STRING, schema STRING, table STRING, row_id STRING, row MAP<STRING,STRING>, "
+    "commit_lsn BIGINT, event_index BIGINT, live BOOLEAN"
+)
+TRUNCATE_SCHEMA = "source_id STRING, schema STRING, table STRING, commit_lsn BIGINT, event_index BIGINT"
+
+EVENT_COLUMNS = [
+    "source_id", "schema", "table", "operation", "before", "before_kind", "after", "unchanged_columns",
+    "transaction_id", "event_index", "lsn", "commit_lsn", "commit_timestamp",
+]
+
+
+def _order(prefix: str = "") -> F.Column:
+    return F.struct(
+        F.col(f"{prefix}commit_lsn").alias("commit_lsn"), F.col(f"{prefix}event_index").alias("event_index")
+    )
+
+
+def apply_to_state(rows: DataFrame, truncates: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(new rows, new truncates) after applying ``events`` (change events with source_id)."""
+    ev = events.select(*EVENT_COLUMNS).dropDuplicates(EVENT_KEY)
+
+    stored_trunc = truncates.select(*TABLE_KEY, _order().alias("_st"))
+    ev = ev.join(stored_trunc, TABLE_KEY, "left").where(
+        F.col("_st").isNull() | (_order() > F.col("_st"))
+    ).drop("_st")
+
+    # Replays: an event not above the stored order of an identity it touches.
+    roles = identity_roles(ev.where(F.col("operation") != "truncate")).select(*EVENT_KEY, *IDENTITY, _order().alias("_o"))
+    stored = rows.select(*IDENTITY, _order().alias("_so"))
+    stale = roles.join(stored, IDENTITY).where(F.col("_o") <= F.col("_so")).select(*EVENT_KEY).distinct()
+    ev = ev.join(stale, EVENT_KEY, "left_anti")
+
+    touched_roles = identity_roles(ev.where(F.col("operation") != "truncate"))
+    touched = touched_roles.groupBy(*IDENTITY).agg(F.max(_order()).alias("_last"))
+
+    prior = rows.where("live").join(touched.select(*IDENTITY), IDENTITY, "left_semi")
+    as_events = prior.select(
+        "source_id", "schema", "table",
+        F.lit("insert").alias("operation"),
+        F.lit(None).cast("map<string,string>").alias("before"),
+        F.lit(None).cast("string").alias("before_kind"),
+        F.col("row").alias("after"),
+        F.array().cast("array<string>").alias("unchanged_columns"),
+        F.lit(None).cast("bigint").alias("transaction_id"),
+        "event_index",
+        (-F.col("commit_lsn") - F.lit(1)).alias("lsn"),
+        "commit_lsn",
+        F.lit(None).cast("timestamp").alias("commit_timestamp"),
+    )
+    applied = current_state(ev.unionByName(as_events))
+
+    touched_final = touched.join(applied, IDENTITY, "left").select(
+        *IDENTITY,
+        "row",
+        F.coalesce(F.col("commit_lsn"), F.col("_last.commit_lsn")).alias("commit_lsn"),
+        F.coalesce(F.col("event_index"), F.col("_last.event_index")).alias("event_index"),
+        F.col("row").isNotNull().alias("live"),
+    )
+    new_trunc = (
+        last_truncates(ev)
+        .select(*TABLE_KEY, F.col("_last_trunc.commit_lsn").alias("commit_lsn"),
+                F.col("_last_trunc.event_index").alias("event_index"))
+        .unionByName(truncates)
+        .groupBy(*TABLE_KEY)
+        .agg(F.max(_order()).alias("_t"))
+    )
+    kept = rows.join(touched.select(*IDENTITY), IDENTITY, "left_anti").unionByName(touched_final)
+    kept = kept.join(new_trunc, TABLE_KEY, "left").where(
+        F.col("_t").isNull() | (_order() > F.col("_t"))
+    ).drop("_t")
+    trunc_out = new_trunc.select(*TABLE_KEY, F.col("_t.commit_lsn").alias("commit_lsn"),
+                                 F.col("_t.event_index").alias("event_index"))
+    return kept, trunc_out
+
+
+def live_rows(rows: DataFrame) -> DataFrame:
+    """The current row set: live rows without the tombstone flag."""
+    return rows.where("live").select(*IDENTITY, "row", "commit_lsn", "event_index")

@@ -165,6 +165,14 @@ def key_move_chains(spark: SparkSession, root: str) -> DataFrame:
     return apply.key_move_chains(moves, current)
 
 
+def quarantine_cap(spark: SparkSession, root: str) -> DataFrame:
+    """Per source with malformed frames: the first one and how far the durable position may go."""
+    from slotwise.operators.quarantine import quarantine_cap as cap, split_or_fail
+
+    _, bad = split_or_fail(messages(spark, root), on_error="quarantine")
+    return cap(sequenced(spark, root), bad)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs
 # that only need BEGIN and COMMIT frames, whose layouts are fixed-width.
 

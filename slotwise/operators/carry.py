@@ -19,6 +19,7 @@ no task holds more than one shard of one key.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -130,12 +131,24 @@ def running_total(
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder and continue from the saved copy.
+    """Write ``df`` as a Parquet table in the session's checkpoint folder and continue from it.
 
     Operators that read one input several times (a carry reads it twice, a
     self join twice more) would otherwise repeat its whole plan in every
-    branch.  Without a checkpoint folder the plan is returned unchanged.
+    branch, and a lost executor would replay the plan from the scan.  The
+    table is written once (committed like any Parquet output) and read back
+    columnar, so later steps read only the columns they use.  A frame that
+    is already such a table is returned as is.  Without a checkpoint folder
+    the plan is returned unchanged.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    if getattr(df, "_slotwise_cut", False):
+        return df
+    spark = df.sparkSession
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        return df
+    path = f"{base.rstrip('/')}/cut-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    out = spark.read.parquet(path)
+    out._slotwise_cut = True
+    return out

@@ -91,38 +91,49 @@ def _tuple_walk(start: str) -> str:
 
     Returns ``struct(pos, cols, err)``: ``pos`` is the first byte after the
     tuple, ``cols`` the (tag, val) entries, ``err`` the first problem found.
+    Inside the fold, one-element folds bind the tag byte and the value length
+    so each is read once per column; UTF-8 validity of the values is checked
+    once after the fold (an invalid value comes before any later fault, so
+    it is still the first problem reported).
     """
     cnt = _i16(f"{start}")
-    length = _i32("acc.pos + 1")
-    text = "cast(substring(payload, acc.pos + 5, " + length + ") as string)"
 
     def step(pos: str, cols: str, err: str) -> str:
         return f"named_struct('pos', cast({pos} as bigint), 'cols', {cols}, 'err', cast({err} as string))"
 
-    def keep_err(msg: str) -> str:
-        return step("acc.pos", "acc.cols", f"'{msg}'")
+    def keep(acc: str, msg: str) -> str:
+        return f"named_struct('pos', {acc}.pos, 'cols', {acc}.cols, 'err', '{msg}')"
+
+    def entry(acc: str, tag: str, val: str) -> str:
+        return f"array_append({acc}.cols, named_struct('tag', '{tag}', 'val', {val}))"
 
+    text = f"""aggregate(array({_i32('c.pos + 1')}), c, (b, len) -> CASE
+            WHEN len < 0 THEN {keep('b', 'negative value length')}
+            WHEN b.pos + 4 + len > _n THEN {keep('b', 'short read in tuple')}
+            ELSE {step('b.pos + 5 + len', entry('b', 't', 'cast(substring(payload, b.pos + 5, len) as string)'), 'NULL')}
+        END)"""
     body = f"""CASE
-        WHEN acc.err IS NOT NULL THEN acc
-        WHEN acc.pos > _n THEN {keep_err('short read in tuple')}
-        WHEN substring(_s, acc.pos, 1) IN ('n', 'u') THEN
-            {step('acc.pos + 1', "array_append(acc.cols, named_struct('tag', substring(_s, acc.pos, 1), 'val', cast(NULL as string)))", 'NULL')}
-        WHEN substring(_s, acc.pos, 1) = 't' THEN CASE
-            WHEN acc.pos + 4 > _n THEN {keep_err('short read in tuple')}
-            WHEN {length} < 0 THEN {keep_err('negative value length')}
-            WHEN acc.pos + 4 + {length} > _n THEN {keep_err('short read in tuple')}
-            WHEN NOT is_valid_utf8({text}) THEN {keep_err('invalid utf-8 in value')}
-            ELSE {step(f'acc.pos + 5 + {length}', f"array_append(acc.cols, named_struct('tag', 't', 'val', {text}))", 'NULL')}
-        END
-        WHEN substring(_s, acc.pos, 1) = 'b' THEN {keep_err('binary value not supported')}
-        ELSE {keep_err('bad tuple tag')}
+        WHEN a.err IS NOT NULL THEN a
+        WHEN a.pos > _n THEN {keep('a', 'short read in tuple')}
+        ELSE aggregate(array(substring(payload, a.pos, 1)), a, (c, tg) -> CASE
+            WHEN tg = X'6E' THEN {step('c.pos + 1', entry('c', 'n', 'cast(NULL as string)'), 'NULL')}
+            WHEN tg = X'75' THEN {step('c.pos + 1', entry('c', 'u', 'cast(NULL as string)'), 'NULL')}
+            WHEN tg = X'74' THEN CASE WHEN c.pos + 4 > _n THEN {keep('c', 'short read in tuple')} ELSE {text} END
+            WHEN tg = X'62' THEN {keep('c', 'binary value not supported')}
+            ELSE {keep('c', 'bad tuple tag')}
+        END)
     END"""
     init = step(f"{start} + 2", f"cast(array() as {TUPLE_TYPE})", "NULL")
+    fold = f"aggregate(sequence(1, {cnt}), {init}, (a, i) -> {body})"
+    walk_type = f"struct<pos:bigint,cols:{TUPLE_TYPE},err:string>"
+    checked = f"""aggregate(array({fold}), cast(NULL as {walk_type}), (z, w) ->
+        CASE WHEN exists(w.cols, x -> x.tag = 't' AND NOT is_valid_utf8(x.val))
+             THEN named_struct('pos', w.pos, 'cols', w.cols, 'err', 'invalid utf-8 in value') ELSE w END)"""
     return f"""CASE
         WHEN {start} + 1 > _n THEN {step(start, f'cast(NULL as {TUPLE_TYPE})', "'short read in tuple'")}
         WHEN {cnt} < 0 THEN {step(start, f'cast(NULL as {TUPLE_TYPE})', "'negative column count'")}
         WHEN {cnt} = 0 THEN {init}
-        ELSE aggregate(sequence(1, {cnt}), {init}, (acc, i) -> {body})
+        ELSE {checked}
     END"""
 
 
@@ -184,6 +195,12 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     ``unsupported_message`` for a first byte that is none of B C R I U D T.
     ``error`` says which rule was broken.  Works on streaming input too.
     """
+    if not frames.isStreaming:
+        # Decoding is CPU work per frame: when the scan yields fewer splits than
+        # there are cores (few large files), spread the frames first.
+        cores = frames.sparkSession.sparkContext.defaultParallelism
+        if frames.rdd.getNumPartitions() < cores:
+            frames = frames.repartition(cores)
     base = frames.select(
         "source_id", "session_id", "seq", "recv_ts", "wal_start", "wal_end", "payload",
         F.decode("payload", "ISO-8859-1").alias("_s"),

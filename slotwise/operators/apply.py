@@ -308,8 +308,8 @@ def key_move_chains(moves: DataFrame, current: DataFrame, max_rounds: int | None
     Each round is one join; rounds repeat until no walk advances.
     """
     edges = moves.select(
-        "source_id", "table", F.col("row_id").alias("_dst"), F.col("moved_from").alias("_src"),
-        _order().alias("_eo"),
+        F.col("source_id").alias("_es"), F.col("table").alias("_et"),
+        F.col("row_id").alias("_dst"), F.col("moved_from").alias("_src"), _order().alias("_eo"),
     )
     state = current.select(
         "source_id", "table", "row_id",
@@ -324,10 +324,10 @@ def key_move_chains(moves: DataFrame, current: DataFrame, max_rounds: int | None
         active = state.where(~F.col("_done"))
         step = active.join(
             edges,
-            (active["source_id"] == edges["source_id"]) & (active["table"] == edges["table"])
+            (F.col("source_id") == F.col("_es")) & (F.col("table") == F.col("_et"))
             & (F.col("_at") == F.col("_dst")) & (F.col("_eo") < F.col("_bound")),
             "left",
-        ).drop(edges["source_id"]).drop(edges["table"])
+        ).drop("_es", "_et")
         best = step.groupBy("source_id", "table", "row_id", "_at", "_bound", "hops", "_seen").agg(
             F.max_by(F.struct("_src", "_eo"), F.col("_eo")).alias("_e")
         )

@@ -190,9 +190,11 @@ class FrameStreamJob:
         the first kept frame, or is the latest of its relation id before it.
         """
         valid = msgs.where(F.col("error_kind").isNull())
-        w = Window.partitionBy(*SESSION_KEY)
-        last_commit = F.max(F.when(F.col("kind") == "commit", F.col("seq"))).over(w)
-        tail = valid.withColumn("_last_commit", last_commit).where(
+        # A grouped maximum (partial aggregation), not a window: a busy session stays spread over tasks.
+        last_commit = valid.where(F.col("kind") == "commit").groupBy(*SESSION_KEY).agg(
+            F.max("seq").alias("_last_commit")
+        )
+        tail = valid.join(last_commit, SESSION_KEY, "left").where(
             (F.col("kind") != "relation") & (F.col("_last_commit").isNull() | (F.col("seq") > F.col("_last_commit")))
         )
         first_open = tail.groupBy(*SESSION_KEY).agg(F.min("seq").alias("_first"))

@@ -106,6 +106,13 @@ def test_applied_state_equals_batch_and_rerun_is_harmless(spark, streamed, batch
     cols = [f.name for f in FRAMES_SCHEMA.fields]
     job(staged.where(F.col("arrival") == last).select(*cols), last)
     assert rows(state()) == before
+    # An empty micro-batch records no position and keeps the state and the open transactions.
+    positions = rows(frame_stream.durable_positions(spark, f"{root}/out"))
+    job(spark.createDataFrame([], FRAMES_SCHEMA), last + 1)
+    assert spark.read.parquet(f"{root}/out/positions/batch_id={last + 1}").count() == 0
+    assert rows(frame_stream.durable_positions(spark, f"{root}/out")) == positions
+    carried = spark.read.parquet(f"{root}/out/context/pending/v={last}")
+    assert rows(spark.read.parquet(f"{root}/out/context/pending/v={last + 1}")) == rows(carried)
 
 
 def test_replayed_events_change_nothing(spark):

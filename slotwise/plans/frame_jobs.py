@@ -22,13 +22,16 @@ from slotwise.plans.common import (
 
 
 def decode_frames(spark: SparkSession, root: str) -> DataFrame:
-    """Every frame as a typed message row; malformed frames carry ``error_kind``."""
-    return decode.decoded_view(messages(spark, root))
+    """Every frame as a typed message row; malformed frames carry ``error_kind``.
+
+    One pass over the frames with a single consumer, so no intermediate table.
+    """
+    return decode.decoded_view(decode.decode_frames(table(spark, root, "frames")))
 
 
 def frame_errors(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine list of frames that cannot be decoded."""
-    return decode.frame_errors(messages(spark, root)).drop("error")
+    return decode.frame_errors(decode.decode_frames(table(spark, root, "frames"))).drop("error")
 
 
 def message_profile(spark: SparkSession, root: str) -> DataFrame:

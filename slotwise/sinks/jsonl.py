@@ -92,6 +92,17 @@ def read_written(spark: SparkSession, path: str) -> DataFrame:
     return parsed.select("source_id", "file", "line_no", lsn_parse("_c").alias("commit_lsn"), "event_index")
 
 
+def keys_in_range(target_keys: DataFrame, batch: DataFrame) -> DataFrame:
+    """Target keys that can equal a batch key: same source, position at or above the batch's lowest.
+
+    Keys contain the position, so older target rows cannot match; dropping
+    them before the anti join keeps its work proportional to the overlap (a
+    replay covers the last few transactions), not to the whole target.
+    """
+    bounds = batch.groupBy("source_id").agg(F.min("lsn").alias("_lo"))
+    return target_keys.join(bounds, "source_id").where(F.col("lsn") >= F.col("_lo")).drop("_lo")
+
+
 def append_new_keys(batch: DataFrame, target_path: str, key: list[str] | None = None) -> DataFrame:
     """Append to the Parquet table at ``target_path`` the batch rows whose key it lacks.
 
@@ -101,7 +112,7 @@ def append_new_keys(batch: DataFrame, target_path: str, key: list[str] | None =
     key = key or ["source_id", "lsn", "event_index"]
     spark = batch.sparkSession
     try:
-        existing = spark.read.parquet(target_path).select(*key)
+        existing = keys_in_range(spark.read.parquet(target_path).select(*key), batch)
         fresh = batch.dropDuplicates(key).join(existing, key, "left_anti")
     except Exception as exc:  # the target does not exist yet
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):

@@ -41,7 +41,7 @@ from slotwise.operators.relations import relation_history
 from slotwise.operators.transactions import committed_transactions, sequence_messages
 from slotwise.sinks.jsonl import contract_json
 from slotwise.sources.tables import FRAMES_SCHEMA
-from slotwise.streaming.state_apply import STATE_SCHEMA, TRUNCATE_SCHEMA, apply_to_state
+from slotwise.streaming.state_apply import STATE_SCHEMA, TRUNCATE_SCHEMA, apply_to_state, live_rows
 
 SESSION_KEY = ["source_id", "session_id"]
 FRAME_COLUMNS = [f.name for f in FRAMES_SCHEMA.fields]
@@ -258,3 +258,14 @@ def stream_errors(spark: SparkSession, out_root: str) -> DataFrame:
     """Malformed frames quarantined by the stream."""
     path = f"{out_root.rstrip('/')}/errors"
     return spark.read.option("basePath", path).parquet(path)
+
+
+def applied_state(spark: SparkSession, out_root: str) -> DataFrame:
+    """The current rows of the applied state: its newest version, tombstones left out.
+
+    The newest version is found by a scalar subquery over the version
+    column, so nothing is collected to pick it.
+    """
+    rows = spark.read.parquet(f"{out_root.rstrip('/')}/context/state_rows")
+    newest = rows.select(F.max("v")).scalar()
+    return live_rows(rows.where(F.col("v") == newest).drop("v"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.operators.changes import EVENT_KEY
+from slotwise.sinks.jsonl import keys_in_range
 from slotwise.sources.change_lines import EVENT_COLUMNS, parse_change_lines
 from slotwise.streaming.frame_stream import _batch_dirs
 
@@ -61,7 +62,8 @@ class IncrementalLoad:
         spark = batch.sparkSession
         parsed = parse_change_lines(batch).cache()
         earlier = _batch_dirs(spark, self.target, EVENT_SCHEMA, before=batch_id)
-        fresh = first_deliveries(parsed).join(earlier.select(*EVENT_KEY), EVENT_KEY, "left_anti")
+        candidates = first_deliveries(parsed)
+        fresh = candidates.join(keys_in_range(earlier.select(*EVENT_KEY), candidates), EVENT_KEY, "left_anti")
         fresh = fresh.select(*EVENT_COLUMNS).cache()
         fresh.drop("file_name", "line_no").write.mode("overwrite").parquet(f"{self.target}/batch_id={batch_id}")
 

@@ -33,10 +33,15 @@ def history(spark: SparkSession, root: str) -> DataFrame:
     return relation_history(messages(spark, root))
 
 
-def frame_changes(spark: SparkSession, root: str, extended: bool = False) -> DataFrame:
-    """Change events built from frames (each delivery kept)."""
+def frame_changes(spark: SparkSession, root: str, extended: bool = False, cut: bool = True) -> DataFrame:
+    """Change events built from frames (each delivery kept).
+
+    ``cut`` writes them as a table first, for jobs that read them more than
+    once; a job reading them in one pass leaves it off.
+    """
     msgs = messages(spark, root)
-    return cut_lineage(build_changes(None, messages=msgs, extended=extended))
+    changes = build_changes(None, messages=msgs, extended=extended)
+    return cut_lineage(changes) if cut else changes
 
 
 def frame_changes_dedup(spark: SparkSession, root: str) -> DataFrame:

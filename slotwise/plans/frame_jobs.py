@@ -48,7 +48,7 @@ def schema_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def build_changes(spark: SparkSession, root: str) -> DataFrame:
     """Committed change events from frames, whole transactions only."""
-    return frame_changes(spark, root)
+    return frame_changes(spark, root, cut=False)
 
 
 def replicate_current_state(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +80,7 @@ def transaction_too_large(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transaction_summary(spark: SparkSession, root: str) -> DataFrame:
-    return profile.transaction_summary(frame_changes(spark, root))
+    return profile.transaction_summary(frame_changes(spark, root, cut=False))
 
 
 def transaction_invariants(spark: SparkSession, root: str) -> DataFrame:
@@ -112,15 +112,15 @@ def table_change_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hot_keys_top(spark: SparkSession, root: str) -> DataFrame:
-    return profile.hot_keys_top(frame_changes(spark, root))
+    return profile.hot_keys_top(frame_changes(spark, root, cut=False))
 
 
 def distinct_keys_approx(spark: SparkSession, root: str) -> DataFrame:
-    return profile.distinct_keys_approx(frame_changes(spark, root))
+    return profile.distinct_keys_approx(frame_changes(spark, root, cut=False))
 
 
 def transaction_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return profile.transaction_size_quantiles(profile.transaction_summary(frame_changes(spark, root)))
+    return profile.transaction_size_quantiles(profile.transaction_summary(frame_changes(spark, root, cut=False)))
 
 
 def throughput_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -143,19 +143,19 @@ def carry_unchanged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_from_before(spark: SparkSession, root: str) -> DataFrame:
-    return apply.fill_from_before(frame_changes(spark, root)).select(
+    return apply.fill_from_before(frame_changes(spark, root, cut=False)).select(
         "source_id", "session_id", "lsn", "event_index", "filled_after", "still_missing"
     )
 
 
 def split_key_change(spark: SparkSession, root: str) -> DataFrame:
-    return apply.split_key_change(frame_changes(spark, root)).select(
+    return apply.split_key_change(frame_changes(spark, root, cut=False)).select(
         "source_id", "session_id", "lsn", "event_index", "part", "op", "row_id", "moved_from"
     )
 
 
 def changed_columns(spark: SparkSession, root: str) -> DataFrame:
-    return apply.changed_columns(frame_changes(spark, root)).select(
+    return apply.changed_columns(frame_changes(spark, root, cut=False)).select(
         "source_id", "session_id", "lsn", "event_index", "table", "changed"
     )
 

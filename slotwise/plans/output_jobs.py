@@ -9,7 +9,7 @@ from slotwise.sinks import jsonl
 
 
 def to_contract_json(spark: SparkSession, root: str) -> DataFrame:
-    return jsonl.to_contract_json(frame_changes(spark, root))
+    return jsonl.to_contract_json(frame_changes(spark, root, cut=False))
 
 
 def write_changes(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

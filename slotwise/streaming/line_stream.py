@@ -103,9 +103,12 @@ def load_log(spark: SparkSession, log: str) -> DataFrame:
 def best_effort_preview(messages_stream: DataFrame, query_name: str, sink: str = "memory"):
     """Preview decoded change messages of a frame stream in a memory table or the console.
 
-    The rows carry ``best_effort`` = true: nothing is synced and the preview
-    never feeds a durable position (see :func:`require_durable`).
+    The rows carry ``best_effort`` = true: nothing is synced, and the writer
+    returned here has no batch hook, so it can never record a durable
+    position; positions come only from :class:`~slotwise.streaming.frame_stream.FrameStreamJob`.
     """
+    if sink not in ("memory", "console"):
+        raise ValueError("a best-effort preview writes to 'memory' or 'console' only")
     rows = messages_stream.where(F.col("kind").isin("insert", "update", "delete", "truncate")).select(
         "source_id", "session_id", "seq", "kind", "relation_id", "wal_start",
         F.lit(True).alias("best_effort"),
@@ -115,11 +118,3 @@ def best_effort_preview(messages_stream: DataFrame, query_name: str, sink: str =
         writer = writer.queryName(query_name)
     return writer
 
-
-DURABLE_SINKS = ("files", "foreachBatch")
-
-
-def require_durable(sink: str) -> None:
-    """Refuse a best-effort sink (memory, console) as the source of durable positions."""
-    if sink not in DURABLE_SINKS:
-        raise ValueError(f"sink {sink!r} is best effort and cannot record durable positions")

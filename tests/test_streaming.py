@@ -166,3 +166,26 @@ def test_incremental_load_takes_each_file_once(spark, data_dir):
         ingest_report(both).select("file_name", "n_lines", "n_rejected")
     )
     assert log.agg(F.sum("n_new")).first()[0] == expected.count()
+
+
+def test_dedup_stream_keeps_every_first_delivery(spark, data_dir):
+    lines = spark.read.parquet(os.path.join(data_dir, "odd", "change_lines.parquet"))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    n = lines.count()
+    # Two arrivals; the second repeats the last lines of the first, as a restart replays them.
+    first = lines.where(F.col("line_no") <= n // 2)
+    second = lines.where(F.col("line_no") > n // 2 - 30).withColumn("file_name", F.concat("file_name", F.lit(".2")))
+    cols = [f.name for f in CHANGE_LINES_SCHEMA.fields]
+    for part in (first, second):
+        part.select(*cols).write.mode("append").parquet(f"{root}/inbox")
+        stream = spark.readStream.schema(CHANGE_LINES_SCHEMA).parquet(f"{root}/inbox")
+        (
+            line_stream.dedup_stream(stream).drop("arrived_at").writeStream.format("parquet")
+            .option("path", f"{root}/out").option("checkpointLocation", f"{root}/ckpt")
+            .trigger(availableNow=True).start().awaitTermination()
+        )
+    out = spark.read.parquet(f"{root}/out")
+    expected = dedup_changes(ingest_change_lines(first.unionByName(second)))
+    keys = ["source_id", "lsn", "event_index"]
+    assert rows(out.select(*keys).distinct()) == rows(expected.select(*keys))
+    assert out.count() == expected.count()

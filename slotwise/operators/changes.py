@@ -21,7 +21,7 @@ from slotwise.operators.relations import (
     relation_history,
     unchanged_names,
 )
-from slotwise.operators.transactions import committed_events, sequence_messages
+from slotwise.operators.transactions import SESSION_KEY, committed_events, sequence_messages, without_images
 
 # The twelve fields of a change event, in their serialized order.
 CONTRACT_FIELDS = [
@@ -38,13 +38,19 @@ CHANGE_COLUMNS = [
 EVENT_KEY = ["source_id", "lsn", "event_index"]
 
 
-def named_events(seq_msgs: DataFrame, history: DataFrame) -> DataFrame:
+def named_events(seq_msgs: DataFrame, history: DataFrame, images: DataFrame | None = None) -> DataFrame:
     """Committed events with the relation version in force attached.
 
     Adds ``schema``, ``table``, ``replica_identity``, ``columns`` and
     ``arity_ok`` (every tuple has as many entries as the relation columns).
+    When ``seq_msgs`` were sequenced without their row images, ``images``
+    (the decoded messages) supplies them, joined once per event message.
     """
-    ev = committed_events(seq_msgs).withColumn("relation_id", F.col("event_relation_id"))
+    ev = committed_events(seq_msgs)
+    if images is not None:
+        tuples = images.select(*SESSION_KEY, "seq", "old_tuple", "new_tuple").dropDuplicates(SESSION_KEY + ["seq"])
+        ev = ev.join(tuples, SESSION_KEY + ["seq"])
+    ev = ev.withColumn("relation_id", F.col("event_relation_id"))
     named = relation_asof(ev, history)
     ncols = F.size("columns")
     arity_ok = (
@@ -117,9 +123,10 @@ def build_changes(
     relation id earlier in the same session.
     """
     msgs = cut_lineage(messages if messages is not None else decode_frames(frames))
-    seq_msgs = cut_lineage(sequence_messages(msgs, shard_width=shard_width))
+    # Framing moves only the slim message columns; the row images join back once, per event.
+    seq_msgs = cut_lineage(sequence_messages(without_images(msgs), shard_width=shard_width))
     history = relation_history(msgs)
-    return shape_changes(named_events(seq_msgs, history), extended=extended)
+    return shape_changes(named_events(seq_msgs, history, images=msgs), extended=extended)
 
 
 def dedup_events(changes: DataFrame) -> DataFrame:

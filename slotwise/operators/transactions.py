@@ -25,6 +25,15 @@ ROW_KINDS = ["insert", "update", "delete"]
 DEFAULT_MAX_EVENTS = 100_000
 
 
+# Columns holding row images: the bulk of a message's bytes, needed only when events are shaped.
+IMAGE_COLUMNS = ["old_tuple", "new_tuple", "rel_columns"]
+
+
+def without_images(messages: DataFrame) -> DataFrame:
+    """Messages without their row images, for framing work that never reads them."""
+    return messages.drop(*IMAGE_COLUMNS)
+
+
 def sequence_messages(messages: DataFrame, shard_width: int = DEFAULT_SHARD_WIDTH) -> DataFrame:
     """Valid messages, copies counted once, each with ``prev_bound``.
 

@@ -10,7 +10,7 @@ from slotwise.operators.carry import cut_lineage
 from slotwise.operators.changes import build_changes, dedup_events
 from slotwise.operators.decode import decode_frames
 from slotwise.operators.relations import relation_history
-from slotwise.operators.transactions import sequence_messages
+from slotwise.operators.transactions import sequence_messages, without_images
 from slotwise.sources.change_lines import ingest_change_lines
 from slotwise.sources.tables import read_table
 
@@ -25,8 +25,8 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sequenced(spark: SparkSession, root: str) -> DataFrame:
-    """Valid messages, copies counted once, with transaction framing attached."""
-    return cut_lineage(sequence_messages(messages(spark, root)))
+    """Valid messages without row images, copies counted once, with transaction framing attached."""
+    return cut_lineage(sequence_messages(without_images(messages(spark, root))))
 
 
 def history(spark: SparkSession, root: str) -> DataFrame:

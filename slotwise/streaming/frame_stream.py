@@ -38,7 +38,7 @@ from slotwise.operators.changes import named_events, shape_changes
 from slotwise.operators.decode import decode_frames, frame_errors
 from slotwise.operators.profile import transaction_summary
 from slotwise.operators.relations import relation_history
-from slotwise.operators.transactions import committed_transactions, sequence_messages
+from slotwise.operators.transactions import committed_transactions, sequence_messages, without_images
 from slotwise.sinks.jsonl import contract_json
 from slotwise.sources.tables import FRAMES_SCHEMA
 from slotwise.streaming.state_apply import STATE_SCHEMA, TRUNCATE_SCHEMA, apply_to_state, live_rows
@@ -113,8 +113,8 @@ class FrameStreamJob:
         frames = pending_prev.unionByName(fresh).dropDuplicates(SESSION_KEY + ["seq"])
 
         msgs = cut_lineage(decode_frames(frames))
-        seq_msgs = cut_lineage(sequence_messages(msgs))
-        changes = cut_lineage(shape_changes(named_events(seq_msgs, relation_history(msgs))))
+        seq_msgs = cut_lineage(sequence_messages(without_images(msgs)))
+        changes = cut_lineage(shape_changes(named_events(seq_msgs, relation_history(msgs), images=msgs)))
         commits = committed_transactions(seq_msgs)
 
         # 1. change files, whole transactions per file, then the quarantine of bad frames

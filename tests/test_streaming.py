@@ -117,6 +117,7 @@ def test_applied_state_equals_batch_and_rerun_is_harmless(spark, streamed, batch
 
 def test_replayed_events_change_nothing(spark):
     """Applying a batch, then an old replay of part of it, leaves the state as after the batch."""
+    # Change events made up for the test: id 1 inserted then updated, id 2 inserted then deleted.
     ev = spark.createDataFrame(
         [
             ("s", "public", "t", "insert", None, None, {"id": "1", "v": "a"}, [], 7, 0, 100, 100),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.operators.carry import last_marker_before
+from slotwise.operators.carry import last_marker_before, running_total
 
 EVENT_KEY = ["source_id", "lsn", "event_index"]
 TX_KEY = ["source_id", "commit_lsn"]
@@ -233,17 +233,20 @@ def throughput_windows(changes_ext: DataFrame, window_s: int = 10) -> DataFrame:
     )
 
 
-def nearest_rank(values: DataFrame, group: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+def nearest_rank(
+    values: DataFrame, group: list[str], value: str, quantiles: dict[str, float], shard_width: int = 100_000
+) -> DataFrame:
     """Exact nearest-rank quantiles per group: the smallest value with at least that share at or below it.
 
-    Values are first counted per (group, value) with partial aggregation, so
-    the running count walks distinct values only.
+    ``value`` must be integral.  Values are first counted per (group, value)
+    with partial aggregation; the running count over the distinct values is
+    the sharded running total (value ranges of ``shard_width`` per task), and
+    the group size a grouped sum, so a busy group is never one task.
     """
     counts = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("_cum", F.sum("_c").over(w)).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy(*group))
-    )
+    cum = running_total(counts, group, [value], "_c", "_cum", how="sum", shard_width=shard_width)
+    sizes = counts.groupBy(*group).agg(F.sum("_c").alias("_n"))
+    cum = cum.join(sizes, group)
     aggs = [F.sum("_c").alias("n"), F.max(value).alias(f"max_{value}")]
     for name, q in quantiles.items():
         target = F.greatest(F.ceil(F.col("_n") * F.lit(q)), F.lit(1))
@@ -259,13 +262,13 @@ def replication_lag(messages: DataFrame) -> DataFrame:
         .select(
             "source_id",
             utc_hour("recv_ts").alias("hour"),
-            ((F.unix_micros("recv_ts") - F.unix_micros("msg_ts")) / F.lit(1000.0)).alias("lag_ms"),
+            (F.unix_micros("recv_ts") - F.unix_micros("msg_ts")).alias("lag_us"),
         )
     )
-    q = nearest_rank(commits, ["source_id", "hour"], "lag_ms", {"p50_ms": 0.5, "p95_ms": 0.95})
+    q = nearest_rank(commits, ["source_id", "hour"], "lag_us", {"p50": 0.5, "p95": 0.95})
     return q.select(
-        "source_id", "hour", F.col("n").cast("bigint").alias("n"), "p50_ms", "p95_ms",
-        F.col("max_lag_ms").alias("max_ms"),
+        "source_id", "hour", F.col("n").cast("bigint").alias("n"),
+        *[(F.col(c) / F.lit(1000.0)).alias(out) for c, out in (("p50", "p50_ms"), ("p95", "p95_ms"), ("max_lag_us", "max_ms"))],
     )
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SHARD_WIDTH = 1 << 20
@@ -130,25 +130,27 @@ def running_total(
     return joined.withColumn(out, total).drop("_local", "_carry", "_shard")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables: the session's checkpoint folder, else one in its warehouse."""
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return (base or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch").rstrip("/")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table in the session's checkpoint folder and continue from it.
+    """Write ``df`` as a Parquet table in the session's shared scratch folder and continue from it.
 
     Operators that read one input several times (a carry reads it twice, a
     self join twice more) would otherwise repeat its whole plan in every
     branch, and a lost executor would replay the plan from the scan.  The
     table is written once (committed like any Parquet output) and read back
     columnar, so later steps read only the columns they use.  A frame that
-    is already such a table is returned as is.  Without a checkpoint folder
-    the plan is returned unchanged.
+    is already such a table is returned as is.
     """
     if getattr(df, "_slotwise_cut", False):
         return df
     spark = df.sparkSession
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        return df
-    path = f"{base.rstrip('/')}/cut-{uuid.uuid4().hex}"
+    path = f"{scratch_folder(spark)}/cut-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    out = spark.read.parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
     out._slotwise_cut = True
     return out

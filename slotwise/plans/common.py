@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.operators.carry import cut_lineage
+from slotwise.operators.carry import cut_lineage, scratch_folder
 from slotwise.operators.changes import build_changes, dedup_events
 from slotwise.operators.decode import decode_frames
 from slotwise.operators.relations import relation_history
@@ -54,13 +54,5 @@ def line_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's outputs under the session's checkpoint folder.
-
-    The checkpoint folder is the shared location the cluster names in
-    ``spark.checkpoint.dir``; jobs that write tables or stream checkpoints
-    need it, and a machine-local folder would not survive executor loss.
-    """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach) to run this job")
-    return f"{base.rstrip('/')}/slotwise-{name}-{uuid.uuid4().hex}"
+    """A fresh folder for a job's outputs under the session's shared scratch folder."""
+    return f"{scratch_folder(spark)}/slotwise-{name}-{uuid.uuid4().hex}"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -21,6 +22,8 @@ from slotwise.llm.pretokens import Chunks
 
 #: No token: a word's end, a place whose token was merged into the one before, or a pair that does not merge.
 NONE = -1
+#: Characters of text whose words are laid out together, which bounds the memory of a task.
+BLOCK_CHARS = 6 << 20
 
 
 def read_ranks(path: str) -> bytes:
@@ -37,20 +40,26 @@ class Codec:
         self.ranks = ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+
+    @cached_property
+    def merges(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of adjacent tokens that merge, as ``left << 32 | right``, in order, and the ranks of what they make."""
+        ranks = self.ranks
         made = sorted(
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         )
-        #: Pairs of adjacent tokens that merge, as ``left << 32 | right``, and the ranks of what they make.
-        self.pairs, self.made = np.array(made, np.int64).reshape(-1, 2).T.copy()
+        pairs, results = np.array(made, np.int64).reshape(-1, 2).T.copy()
+        return pairs, results
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that two adjacent tokens make; -1 if there is none or a word ends between them."""
+        pairs, results = self.merges
         pair = left << 32 | right
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.made[at], NONE)
+        at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+        return np.where((pairs[at] == pair) & (left >= 0) & (right >= 0), results[at], NONE)
 
     def replay(self, words: Sequence[bytes]) -> list[bytes]:
         """The packed tokens of every word.
@@ -63,8 +72,8 @@ class Codec:
         ends = np.cumsum([len(word) + 1 for word in words]) - 1
         ids = self.bytes[np.frombuffer(b"\0".join(words) + b"\0", np.uint8)]
         ids[ends] = NONE
-        word = np.repeat(np.arange(len(words)), np.diff(ends, prepend=-1))
-        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(ends, prepend=-1))
+        after, before = np.arange(1, len(ids) + 1, dtype=np.int32), np.arange(-1, len(ids) - 1, dtype=np.int32)
         rank_at = np.append(self._pair_ranks(ids[:-1], ids[1:]), NONE)
         order = np.argsort(rank_at, kind="stable")[np.count_nonzero(rank_at < 0) :]
         due, starts = np.unique(rank_at[order], return_index=True)
@@ -109,16 +118,29 @@ class Codec:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
+def _blocks(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """``texts`` in order, in blocks that begin when the one before has :data:`BLOCK_CHARS`."""
+    start = size = 0
+    for n, text in enumerate(texts):
+        if size >= BLOCK_CHARS:
+            yield texts[start:n]
+            start, size = n, 0
+        size += len(text or "")
+    yield texts[start:]
+
+
 def encoded(text: Column, rank_file: bytes) -> Column:
-    """Binary column with the packed tokens of ``text``; a null text has none."""
+    """Struct column of ``text``: ``tokens``, packed, and ``decoded``, the bytes that these tokens stand for."""
 
-    @F.pandas_udf("binary")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("tokens binary, decoded binary")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = Codec(rank_file)
         for texts in batches:
-            yield pd.Series(list(codec.encode(texts.tolist())), dtype=object)
+            for block in _blocks(texts.tolist()):
+                tokens = list(codec.encode(block))
+                yield pd.DataFrame({"tokens": tokens, "decoded": map(codec.decode, tokens)}, dtype=object)
 
-    return of(text)
+    return of.asNondeterministic()(text)
 
 
 def decoded(tokens: Column, rank_file: bytes) -> Column:
@@ -134,10 +156,15 @@ def decoded(tokens: Column, rank_file: bytes) -> Column:
 
 
 def with_tokens(docs: DataFrame, rank_file: bytes, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``tokens``, the packed tokens of the whole text, and ``n_tokens``.
+    """``docs`` with ``tokens``, the packed tokens of the whole text, their number ``n_tokens``, and ``decoded``.
 
-    Null and empty texts have no tokens.  Repeated rows are encoded alike, an empty table stays empty, and input
-    columns named like the new ones are replaced.
+    ``decoded`` has the bytes that the tokens stand for, to check the round trip.  Null and empty texts have no tokens.
+    Repeated rows are encoded alike, an empty table stays empty, and input columns named like the new ones are
+    replaced.
     """
-    out = docs.withColumn("tokens", encoded(F.col(text_col), rank_file))
-    return out.withColumn("n_tokens", F.expr("octet_length(tokens) div 4"))
+    out = docs.withColumn("_encoded", encoded(F.col(text_col), rank_file))
+    return out.withColumns({
+        "tokens": F.col("_encoded.tokens"),
+        "n_tokens": F.expr("octet_length(_encoded.tokens) div 4"),
+        "decoded": F.col("_encoded.decoded"),
+    }).drop("_encoded")

@@ -54,9 +54,7 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token count, a digest of its tokens and one of the bytes they decode to."""
     ranks = bpe.read_ranks(_tokenizer_file(MULTILINGUAL_RANKS))
     docs = bpe.with_tokens(_read(spark, root, "documents").select("doc_id", "text"), ranks).drop("text")
-    return docs.select(
-        "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(bpe.decoded(F.col("tokens"), ranks), 256).alias("decoded_sha256")
-    )
+    return docs.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -33,7 +33,8 @@ BESIDES_NAMES = frozenset(
 #: Elements that hold the content of a page, whatever their names.
 HOLDERS = frozenset("html body main article".split())
 
-_names = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
+_names = re.compile(r"[A-Za-z]+").findall
+_name_parts = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 
 
 class Line(NamedTuple):
@@ -54,7 +55,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.tags = self.besides = self.holders = self.regions = 0
+        self.tags = self.besides = self.muted = self.holders = self.regions = 0
         self.open: list[tuple[str, bool, bool]] = []
 
     def end_line(self) -> None:
@@ -64,8 +65,9 @@ class _Lines(HTMLParser):
         self.parts, self.tags = [], 0
 
     def close_last(self) -> None:
-        _, besides, holder = self.open.pop()
+        tag, besides, holder = self.open.pop()
         self.besides -= besides
+        self.muted -= besides and tag not in BLOCKS
         self.holders -= holder
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -81,12 +83,13 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        named = {n.lower() for k, v in attrs if v and k in ("class", "id", "role") for n in _names(v)} if attrs and tag not in HOLDERS else ()
+        named = {n.lower() for k, v in attrs if v and k in ("class", "id", "role") for n in _names(v) + _name_parts(v)} if attrs and tag not in HOLDERS else ()
         besides = tag in BESIDES or not BESIDES_NAMES.isdisjoint(named)
         holder = tag in ("article", "main")
         if (besides and not self.besides or holder) and not self.holders:
             self.regions += 1
         self.besides += besides
+        self.muted += besides and tag not in BLOCKS  # inside a line, so its text is left out instead
         self.holders += holder
         self.open.append((tag, besides, holder))
 
@@ -99,7 +102,8 @@ class _Lines(HTMLParser):
             self.close_last()
 
     def handle_data(self, data: str) -> None:
-        self.parts.append(data)
+        if not self.muted:
+            self.parts.append(data)
 
 
 def _smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:

@@ -71,7 +71,9 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     kept as one bit per variant mask, so it has a fixed size and no list of members is built.
     """
     inner, masks = len(_masks(max_bits // 2)), _masks((max_bits + 1) // 2)
-    variants = prints.select("fingerprint", F.posexplode(F.array(*map(F.lit, masks))).alias("mask_no", "mask")).select(
+    # Every row becomes one per mask, so the few rows of a part are spread over all tasks first.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = prints.repartition(tasks, "fingerprint").select("fingerprint", F.posexplode(F.array(*map(F.lit, masks))).alias("mask_no", "mask")).select(
         F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "mask_no"
     )
     words = range(0, len(masks), BITS)

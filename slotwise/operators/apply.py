@@ -297,7 +297,7 @@ def changed_columns(changes: DataFrame) -> DataFrame:
     return upd.withColumn("changed", changed)
 
 
-def key_move_chains(moves: DataFrame, current: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def key_move_chains(moves: DataFrame, current: DataFrame) -> DataFrame:
     """For each current row, the key it was first inserted under, following key moves back.
 
     ``moves``: rows with (source_id, table, row_id, moved_from, commit_lsn,
@@ -319,7 +319,6 @@ def key_move_chains(moves: DataFrame, current: DataFrame, max_rounds: int | None
         F.array(F.col("row_id")).alias("_seen"),
         F.lit(False).alias("_done"),
     )
-    rounds = 0
     while True:
         active = state.where(~F.col("_done"))
         step = active.join(
@@ -344,9 +343,6 @@ def key_move_chains(moves: DataFrame, current: DataFrame, max_rounds: int | None
         spark = state.sparkSession
         if spark.sparkContext.getCheckpointDir():
             state = state.checkpoint()
-        rounds += 1
         if advanced.where(~F.col("_done")).isEmpty():
             break
-        if max_rounds is not None and rounds >= max_rounds:
-            break
     return state.select("source_id", "table", "row_id", F.col("_at").alias("origin_id"), "hops")

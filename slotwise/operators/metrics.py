@@ -203,8 +203,11 @@ def alerts(
     started = attempts.where(outcome("message") == "started").select(
         "slot_name", F.unix_micros("attempt_ts").alias("_a_us")
     )
-    window_us = ALERT_TICKS * TICK_MICROS
-    climbs = r.select("slot_name", "_tick_us").distinct().join(started, ["slot_name"], "inner").where((F.col("_a_us") > F.col("_tick_us") - F.lit(window_us)) & (F.col("_a_us") <= F.col("_tick_us")))
+    # Each start counts for the six ticks from the first one at or after it.
+    first = F.ceil(F.col("_a_us") / F.lit(TICK_MICROS)).cast("bigint") * F.lit(TICK_MICROS)
+    climbs = started.select(
+        "slot_name", F.explode(F.sequence(first, first + (ALERT_TICKS - 1) * TICK_MICROS, F.lit(TICK_MICROS))).alias("_tick_us")
+    )
     climbs = climbs.groupBy("slot_name", "_tick_us").agg(F.count(F.lit(1)).alias("_n_started"))
     r = r.join(climbs, ["slot_name", "_tick_us"], "left")
 

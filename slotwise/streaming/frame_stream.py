@@ -12,6 +12,10 @@ two small tables carry the context forward, one version per batch id:
 * ``seen``: per (source_id, session_id) the highest seq processed, so a copy
   of an already processed frame arriving later is not processed again.
 
+A frame that arrives for the first time after later ones of its session
+cannot join its transaction any more; it is listed in ``rejected``, as are
+rows whose table is not described or described with other columns.
+
 Per micro-batch, in this order: change files (JSON Lines, contract format),
 the optional outputs (transaction summary, counter partials, applied state),
 then the durable positions, then the carried context.  Every output lives in
@@ -46,6 +50,7 @@ from slotwise.streaming.state_apply import STATE_SCHEMA, TRUNCATE_SCHEMA, apply_
 SESSION_KEY = ["source_id", "session_id"]
 FRAME_COLUMNS = [f.name for f in FRAMES_SCHEMA.fields]
 SEEN_SCHEMA = "source_id STRING, session_id BIGINT, max_seq BIGINT"
+PROCESSED_SCHEMA = "source_id STRING, session_id BIGINT, seq BIGINT"
 POSITIONS_SCHEMA = "source_id STRING, durable_lsn BIGINT, events BIGINT"
 STATS_SCHEMA = "source_id STRING, events BIGINT, transactions BIGINT, bytes BIGINT, last_received BIGINT"
 SUMMARY_SCHEMA = (
@@ -76,7 +81,7 @@ class FrameStreamJob:
 
     ``out_root`` is a folder every executor can reach (under the cluster's
     checkpoint folder).  Outputs below it: ``changes`` (JSON Lines per batch
-    and source), ``positions``, ``errors`` and, when enabled, ``summary``,
+    and source), ``positions``, ``errors``, ``rejected`` and, when enabled, ``summary``,
     ``stats`` and ``state``.
     """
 
@@ -94,7 +99,8 @@ class FrameStreamJob:
     def carried(self, spark: SparkSession, name: str, schema, batch_id: int) -> DataFrame:
         if batch_id <= 0:
             return spark.createDataFrame([], schema)
-        return _read_or_empty(spark, f"{self.out}/context/{name}/v={batch_id - 1}", schema)
+        # Never read as empty: open transactions and the applied state would be lost without a trace.
+        return spark.read.schema(schema).parquet(f"{self.out}/context/{name}/v={batch_id - 1}")
 
     # One micro-batch -------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -102,25 +108,26 @@ class FrameStreamJob:
         pending_prev = self.carried(spark, "pending", FRAMES_SCHEMA, batch_id)
         seen_prev = self.carried(spark, "seen", SEEN_SCHEMA, batch_id)
 
-        fresh = (
-            batch.select(*FRAME_COLUMNS)
-            .dropDuplicates(SESSION_KEY + ["seq"])
-            .join(seen_prev, SESSION_KEY, "left")
-            .where(F.col("max_seq").isNull() | (F.col("seq") > F.col("max_seq")))
-            .drop("max_seq")
-        )
-        fresh = cut_lineage(fresh)
+        arrived = batch.select(*FRAME_COLUMNS).dropDuplicates(SESSION_KEY + ["seq"]).join(seen_prev, SESSION_KEY, "left")
+        behind = F.coalesce(F.col("seq") <= F.col("max_seq"), F.lit(False))
+        fresh = cut_lineage(arrived.where(~behind).drop("max_seq"))
+        fresh.select(*SESSION_KEY, "seq").write.mode("overwrite").parquet(self.path("processed", batch_id))
+        late = self._late(arrived.where(behind).select(*SESSION_KEY, "seq"), batch_id)
         frames = pending_prev.unionByName(fresh).dropDuplicates(SESSION_KEY + ["seq"])
 
         msgs = cut_lineage(decode_frames(frames))
         seq_msgs = cut_lineage(sequence_messages(without_images(msgs)))
-        changes = cut_lineage(shape_changes(named_events(seq_msgs, relation_history(msgs), images=msgs)))
+        named = named_events(seq_msgs, relation_history(msgs), images=msgs)
+        changes = cut_lineage(shape_changes(named))
         commits = committed_transactions(seq_msgs)
 
         # 1. change files, whole transactions per file, then the quarantine of bad frames
         self._write_changes(changes, batch_id)
-        fresh_errors = frame_errors(decode_frames(fresh))
+        fresh_errors = frame_errors(msgs.join(fresh.select(*SESSION_KEY, "seq"), SESSION_KEY + ["seq"], "left_semi"))
         fresh_errors.write.mode("overwrite").parquet(self.path("errors", batch_id))
+        why = F.when(F.col("columns").isNull(), "unknown_relation").otherwise("column_count")
+        unnamed = named.where(~F.col("arity_ok")).select(*SESSION_KEY, "seq", why.alias("reason"))
+        unnamed.unionByName(late).distinct().write.mode("overwrite").parquet(self.path("rejected", batch_id))
 
         # 2. optional running outputs
         if self.summary:
@@ -153,6 +160,17 @@ class FrameStreamJob:
             f"{self.out}/context/seen/v={batch_id}"
         )
 
+    def _late(self, behind: DataFrame, batch_id: int) -> DataFrame:
+        """Frames that arrive for the first time after later ones of their session.
+
+        Frames at or below the highest seq of their session are copies if an earlier micro-batch processed them.
+        Those keys are read from the lowest seq in question on, so a batch without such frames reads none.
+        """
+        lowest = behind.agg(F.min("seq")).first()[0]
+        keys = _batch_dirs(behind.sparkSession, self.path("processed"), PROCESSED_SCHEMA, before=batch_id)
+        known = keys.where(F.col("seq") >= F.lit(lowest)) if lowest is not None else keys.limit(0)
+        return behind.join(known, SESSION_KEY + ["seq"], "left_anti").withColumn("reason", F.lit("late"))
+
     def _write_changes(self, changes: DataFrame, batch_id: int) -> None:
         lines = contract_json(changes).select("source_id", "commit_lsn", "event_index", "value")
         (
@@ -260,6 +278,16 @@ def stream_errors(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path)
 
 
+def rejected_frames(spark: SparkSession, out_root: str) -> DataFrame:
+    """Well-formed frames without a change row, and why.
+
+    ``late``: first delivered after later frames of its session; ``unknown_relation``: its table was not described
+    before; ``column_count``: its row does not fit the description.
+    """
+    path = f"{out_root.rstrip('/')}/rejected"
+    return spark.read.option("basePath", path).parquet(path)
+
+
 def applied_state(spark: SparkSession, out_root: str) -> DataFrame:
     """The current rows of the applied state: its newest version, tombstones left out.
 

@@ -1,89 +1,82 @@
-"""The decoder on documented protocol payloads and on malformed ones."""
+"""The decoder on every kind of protocol payload and on malformed ones."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import payloads
 import pytest
 
 from slotwise.operators.decode import decode_frames
 from slotwise.sources.tables import FRAMES_SCHEMA
 
-# Payloads of the logical-decoding text protocol for two small tables (users: id, name,
-# email, bio, identity FULL, relation 16385; items: id, title, qty, identity DEFAULT,
-# relation 16392); the values in them are made up for the test.
+AT = dt.datetime(2031, 4, 5, 6, 7, 8, 91011)
+HARBOURS, BOATS = 501, 502
+
+# Made-up tables and rows.
 GOOD = {
-    "begin": "4200000000019300d00002fd4523f5f839000002e1",
-    "commit": "430000000000019300d000000000019301000002fd4523f5f839",
-    "rel_users": "52000040017075626c6963007573657273006600040169640000000014ffffffff016e616d650000000019ffffffff"
-                 "01656d61696c0000000019ffffffff0162696f0000000019ffffffff",
-    "rel_items": "52000040087075626c6963006974656d73006400030169640000000014ffffffff007469746c650000000019ffffffff"
-                 "007174790000000017ffffffff",
-    "insert": "49000040014e00047400000001317400000005416c6963657400000011616c696365406578616d706c652e636f6d6e",
-    "update_full": "55000040014f00047400000001317400000005416c6963657400000011616c696365406578616d706c652e636f6d6e"
-                   "4e00047400000001317400000003426f627400000011616c696365406578616d706c652e636f6d6e",
-    "update_key": "55000040084b0003740000000231306e6e4e0003740000000231317400000006576964676574740000000137",
-    "delete_key": "44000040084b0003740000000231306e6e",
-    "truncate_two": "5400000002000000400100004008",
-    "insert_large": "49000040014e0004" + "7400000001" + "32" + "7400000005" + "4361726f6c"
-                    + "7400000011" + "6361726f6c406578616d706c652e636f6d" + "7400002580" + "78" * 9600,
+    "begin": payloads.begin(7_000_100, AT, 4242),
+    "commit": payloads.commit(7_000_100, 7_000_180, AT),
+    "rel_harbours": payloads.relation(HARBOURS, "sea", "harbours", "f", [("code", 25, True), ("name", 25, True), ("depth", 701, True)]),
+    "rel_boats": payloads.relation(BOATS, "sea", "boats", "d", [("no", 20, True), ("name", 25, False)]),
+    "insert": payloads.insert(HARBOURS, ["OSL", "Øst", None]),
+    "update_full": payloads.update(HARBOURS, ["OSL", "Vest", payloads.UNSENT], old=["OSL", "Øst", None]),
+    "update_key": payloads.update(BOATS, ["8", "Gull"], old=["3", None], old_kind="K"),
+    "delete_key": payloads.delete(BOATS, ["8", None]),
+    "truncate_two": payloads.truncate(HARBOURS, BOATS),
+    "insert_large": payloads.insert(BOATS, ["9", "w" * 12_000]),
 }
 BAD = {
-    "empty": ("", "decode"),
-    "short_begin": ("4200000000019300d000", "decode"),
-    "begin_plus_one": (GOOD["begin"] + "ff", "decode"),
-    "kind_y": ("5900000000", "unsupported_message"),
-    "kind_m": ("4d00000000", "unsupported_message"),
-    "delete_tag_n": ("44000040084e0000", "decode"),
-    "truncate_huge_count": ("547fffffff00", "decode"),
-    "truncate_negative": ("54ffffffff", "decode"),
-    "binary_tag": ("49000000014e000162", "decode"),
-    "bad_utf8": ("49000040084e0001740000000280ff", "decode"),
+    "empty": (b"", "decode"),
+    "short_begin": (GOOD["begin"][:9], "decode"),
+    "begin_plus_one": (GOOD["begin"] + b"\xff", "decode"),
+    "kind_y": (b"Y\0\0\0\0", "unsupported_message"),
+    "kind_m": (b"M\0\0\0\0", "unsupported_message"),
+    "delete_tag_n": (payloads.delete(BOATS, [], old_kind="N"), "decode"),
+    "truncate_huge_count": (b"T\x7f\xff\xff\xff\0", "decode"),
+    "truncate_negative": (b"T\xff\xff\xff\xff", "decode"),
+    "binary_tag": (b"I\0\0\0\x01N\0\x01b", "decode"),
+    "bad_utf8": (payloads.delete(BOATS, ["ab"]).replace(b"ab", b"\x80\xff"), "decode"),
 }
 
 
 @pytest.fixture(scope="module")
 def decoded(spark):
-    payloads = list(GOOD.items()) + [(k, v[0]) for k, v in BAD.items()]
-    rows = [("src", 1, i + 1, dt.datetime(2026, 1, 1), 100 + i, 200 + i, bytes.fromhex(h)) for i, (_, h) in enumerate(payloads)]
-    names = spark.createDataFrame([(i + 1, k) for i, (k, _) in enumerate(payloads)], "seq BIGINT, name STRING")
-    frames = spark.createDataFrame(rows, FRAMES_SCHEMA)
-    return {r["name"]: r.asDict() for r in decode_frames(frames).join(names, "seq").collect()}
+    frames = list(GOOD.items()) + [(k, v[0]) for k, v in BAD.items()]
+    rows = [("src", 1, i + 1, dt.datetime(2026, 1, 1), 100 + i, 200 + i, payload) for i, (_, payload) in enumerate(frames)]
+    names = spark.createDataFrame([(i + 1, k) for i, (k, _) in enumerate(frames)], "seq BIGINT, name STRING")
+    sent = spark.createDataFrame(rows, FRAMES_SCHEMA)
+    return {r["name"]: r.asDict() for r in decode_frames(sent).join(names, "seq").collect()}
 
 
 def test_begin_and_commit(decoded):
     b, c = decoded["begin"], decoded["commit"]
-    assert (b["kind"], b["xid"], b["final_lsn"]) == ("begin", 737, 0x19300D0)
-    assert b["msg_ts"] == dt.datetime(2026, 8, 30, 16, 42, 31, 314489)
-    assert (c["kind"], c["commit_lsn"], c["end_lsn"], c["commit_flags"]) == ("commit", 0x19300D0, 0x1930100, 0)
-    assert c["msg_ts"] == b["msg_ts"]
+    assert (b["kind"], b["xid"], b["final_lsn"], b["msg_ts"]) == ("begin", 4242, 7_000_100, AT)
+    assert (c["kind"], c["commit_lsn"], c["end_lsn"], c["commit_flags"], c["msg_ts"]) == ("commit", 7_000_100, 7_000_180, 0, AT)
 
 
 def test_relations(decoded):
-    u, i = decoded["rel_users"], decoded["rel_items"]
-    assert (u["relation_id"], u["rel_schema"], u["rel_table"], u["replica_identity"]) == (16385, "public", "users", "f")
-    assert [c["name"] for c in u["rel_columns"]] == ["id", "name", "email", "bio"]
-    assert all(c["is_key"] for c in u["rel_columns"])
-    assert [(c["name"], c["is_key"], c["type_oid"], c["atttypmod"]) for c in i["rel_columns"]] == [
-        ("id", True, 20, -1), ("title", False, 25, -1), ("qty", False, 23, -1)
-    ]
+    h, b = decoded["rel_harbours"], decoded["rel_boats"]
+    assert (h["relation_id"], h["rel_schema"], h["rel_table"], h["replica_identity"]) == (HARBOURS, "sea", "harbours", "f")
+    assert [c["name"] for c in h["rel_columns"]] == ["code", "name", "depth"] and all(c["is_key"] for c in h["rel_columns"])
+    assert [(c["name"], c["is_key"], c["type_oid"], c["atttypmod"]) for c in b["rel_columns"]] == [("no", True, 20, -1), ("name", False, 25, -1)]
 
 
 def test_row_messages(decoded):
-    ins = decoded["insert"]
-    assert [(t["tag"], t["val"]) for t in ins["new_tuple"]] == [
-        ("t", "1"), ("t", "Alice"), ("t", "alice@example.com"), ("n", None)
-    ]
+    def entries(values):
+        return [(t["tag"], t["val"]) for t in values]
+
+    assert entries(decoded["insert"]["new_tuple"]) == [("t", "OSL"), ("t", "Øst"), ("n", None)]
     full = decoded["update_full"]
-    assert full["old_kind"] == "O" and [t["val"] for t in full["new_tuple"]][1] == "Bob"
+    assert full["old_kind"] == "O" and entries(full["old_tuple"]) == entries(decoded["insert"]["new_tuple"])
+    assert entries(full["new_tuple"]) == [("t", "OSL"), ("t", "Vest"), ("u", None)]
     key = decoded["update_key"]
-    assert key["old_kind"] == "K" and [t["tag"] for t in key["old_tuple"]] == ["t", "n", "n"]
-    assert [t["val"] for t in key["new_tuple"]] == ["11", "Widget", "7"]
+    assert key["old_kind"] == "K" and entries(key["old_tuple"]) == [("t", "3"), ("n", None)]
+    assert entries(key["new_tuple"]) == [("t", "8"), ("t", "Gull")]
     d = decoded["delete_key"]
     assert (d["kind"], d["old_kind"], d["new_tuple"]) == ("delete", "K", None)
-    assert decoded["truncate_two"]["truncate_ids"] == [16385, 16392]
-    big = decoded["insert_large"]
-    assert big["error_kind"] is None and big["new_tuple"][3]["val"] == "x" * 9600
+    assert decoded["truncate_two"]["truncate_ids"] == [HARBOURS, BOATS]
+    assert decoded["insert_large"]["error_kind"] is None and decoded["insert_large"]["new_tuple"][1]["val"] == "w" * 12_000
 
 
 @pytest.mark.parametrize("name", sorted(BAD))

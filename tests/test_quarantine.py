@@ -4,30 +4,31 @@ from __future__ import annotations
 
 import datetime as dt
 
+import payloads
 import pytest
+from pyspark.errors import AnalysisException
 
 from slotwise.operators.decode import decode_frames
 from slotwise.operators.quarantine import quarantine_cap, split_or_fail
 from slotwise.operators.transactions import sequence_messages
 from slotwise.sources.tables import FRAMES_SCHEMA
+from slotwise.streaming.frame_stream import FrameStreamJob, rejected_frames, written_changes
 
-# Protocol payloads (values made up for the test): BEGIN, a table description, an INSERT,
-# COMMIT at end position 0x1930100, then a frame of an unknown kind, then a second
-# transaction whose COMMIT carries end position 0x1930200.
-BEGIN = "4200000000019300d00002fd4523f5f839000002e1"
-REL = ("52000040087075626c6963006974656d73006400030169640000000014ffffffff007469746c650000000019ffffffff"
-       "007174790000000017ffffffff")
-INSERT = "49000040084e0003740000000231307400000006576964676574740000000135"
-COMMIT_1 = "430000000000019300d000000000019301000002fd4523f5f839"
-COMMIT_2 = "430000000000019301f000000000019302000002fd4523f5f839"
-BAD = "5900000000"
+# Made-up transactions of one table; a frame of an unknown kind lies between them.
+AT = dt.datetime(2031, 4, 5)
+BEGIN = payloads.begin(900, AT, 12)
+REL = payloads.relation(502, "sea", "boats", "d", [("no", 20, True), ("name", 25, False)])
+INSERT = payloads.insert(502, ["1", "Gull"])
+COMMIT_1 = payloads.commit(900, 940, AT)
+COMMIT_2 = payloads.commit(980, 1020, AT)
+BAD = b"Y\0\0"
 
 
 @pytest.fixture(scope="module")
 def messages(spark):
-    payloads = [BEGIN, REL, INSERT, COMMIT_1, BAD, BEGIN, INSERT, COMMIT_2]
-    rows = [("src", 7, i + 1, dt.datetime(2026, 1, 1), 0, 0, bytes.fromhex(h)) for i, h in enumerate(payloads)]
-    clean = [("other", 1, i + 1, dt.datetime(2026, 1, 1), 0, 0, bytes.fromhex(h))
+    sent = [BEGIN, REL, INSERT, COMMIT_1, BAD, BEGIN, INSERT, COMMIT_2]
+    rows = [("src", 7, i + 1, dt.datetime(2026, 1, 1), 0, 0, h) for i, h in enumerate(sent)]
+    clean = [("other", 1, i + 1, dt.datetime(2026, 1, 1), 0, 0, h)
              for i, h in enumerate([BEGIN, REL, INSERT, COMMIT_1])]
     return decode_frames(spark.createDataFrame(rows + clean, FRAMES_SCHEMA))
 
@@ -37,7 +38,7 @@ def test_quarantine_caps_before_first_bad_frame(messages):
     assert bad.count() == 1 and good.count() == 11
     cap = quarantine_cap(sequence_messages(good), bad).collect()
     assert [(r.source_id, r.first_bad_seq, r.error_kind, r.durable_cap) for r in cap] == [
-        ("src", 5, "unsupported_message", 0x1930100)
+        ("src", 5, "unsupported_message", 940)
     ]
 
 
@@ -50,3 +51,24 @@ def test_fail_mode_raises_on_read(messages):
 def test_fail_mode_passes_clean_input(messages):
     good, _ = split_or_fail(messages.where("source_id = 'other'"), on_error="fail")
     assert good.count() == 4
+
+
+def test_stream_lists_late_and_unnamed_frames(spark, tmp_path):
+    """Made-up arrivals: one insert comes after its COMMIT, one names a table that was never described."""
+    job = FrameStreamJob(str(tmp_path))
+
+    def batch(*sent):
+        return spark.createDataFrame([("src", 7, seq, AT, 0, 0, payload) for seq, payload in sent], FRAMES_SCHEMA)
+
+    unknown = payloads.insert(999, ["1"])
+    job(batch((1, REL), (2, BEGIN), (3, INSERT), (5, unknown), (6, COMMIT_1)), 0)
+    job(batch((3, INSERT), (4, INSERT), (7, BEGIN), (8, INSERT), (9, COMMIT_2)), 1)
+    found = sorted((r.batch_id, r.seq, r.reason) for r in rejected_frames(spark, job.out).collect())
+    assert found == [(0, 5, "unknown_relation"), (1, 4, "late")]
+    assert written_changes(spark, job.out).count() == 2
+
+
+def test_stream_stops_without_its_context(spark, tmp_path):
+    job = FrameStreamJob(str(tmp_path))
+    with pytest.raises(AnalysisException):
+        job(spark.createDataFrame([], FRAMES_SCHEMA), 3)

@@ -8,9 +8,11 @@ letters.  Scores are learned from labelled texts.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from functools import lru_cache
+from itertools import chain, count
 from typing import NamedTuple
 from zlib import crc32
 
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 BINS = 1 << 15
 GROUP = 3
+#: Distinct words scored together.
+WORDS = 20_000
 #: Texts per language that a model learns from, chosen by a hash of their id.
 SAMPLE = 2_000
 
@@ -32,23 +36,28 @@ SCRIPTS = (
     (0x1200, "other"), (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, "other"), (0x3040, "kana"), (0x3100, "han"), (0xAC00, "hangul"), (0xD7B0, "other"),
     (0xF900, "han"), (0xFB00, "latin"), (0xFB13, "other"), (0x20000, "han"),
 )
-_STARTS = np.array([start for start, _ in SCRIPTS])
+_STARTS = [start for start, _ in SCRIPTS]
 _KINDS = sorted({kind for _, kind in SCRIPTS})
-_KIND = np.array([_KINDS.index(kind) for _, kind in SCRIPTS])
+_KIND = [_KINDS.index(kind) for _, kind in SCRIPTS]
 
 _words = re.compile(r"[^\W\d_]+").findall
 
 
 def script(word: str) -> int:
     """Number of the script of a word's first letter beyond ASCII, else of Latin."""
-    letter = next((c for c in word if c > "\x7f"), "a")
-    return int(_KIND[np.searchsorted(_STARTS, ord(letter), side="right") - 1])
+    letter = "a" if word.isascii() else next(c for c in word if c > "\x7f")
+    return _KIND[bisect_right(_STARTS, ord(letter)) - 1]
+
+
+@lru_cache(1 << 17)
+def _bin(group: str) -> int:
+    return crc32(group.encode("utf-8", "surrogatepass")) % BINS
 
 
 def letter_groups(word: str) -> list[int]:
     """Hashed groups of up to three letters of a word, its ends marked."""
     marked = f"<{word}>"
-    return [crc32(marked[n : n + size].encode("utf-8", "surrogatepass")) % BINS for size in range(1, GROUP + 1) for n in range(len(marked) - size + 1)]
+    return [_bin(marked[n : n + size]) for size in range(1, GROUP + 1) for n in range(len(marked) - size + 1)]
 
 
 class LanguageModel(NamedTuple):
@@ -98,11 +107,18 @@ class Labeller:
     def __init__(self, model: LanguageModel, penalty: float = 12.0):
         self.model, self.penalty = model, penalty
 
-    def score(self, word: str) -> np.ndarray:
-        """Log probability of a word in every language; languages that never use its script are out of reach."""
-        total = self.model.groups[letter_groups(word)].sum(axis=0)
-        allowed = self.model.scripts[script(word)]
-        return np.where(allowed, total, total.min() - self.penalty) if allowed.any() else np.zeros_like(total)
+    def score(self, words: list[str]) -> np.ndarray:
+        """Log probability of each word in every language; languages that never use its script are out of reach."""
+        out = np.zeros((len(words), len(self.model.languages)), np.float32)
+        for at in range(0, len(words) if out.size else 0, WORDS):
+            block = words[at : at + WORDS]
+            groups = list(map(letter_groups, block))
+            starts = np.cumsum([0, *map(len, groups[:-1])])
+            total = np.add.reduceat(self.model.groups[list(chain.from_iterable(groups))], starts, axis=0)
+            allowed = self.model.scripts[list(map(script, block))]
+            narrowed = np.where(allowed, total, total.min(axis=1, keepdims=True) - self.penalty)
+            out[at : at + WORDS] = np.where(allowed.any(axis=1, keepdims=True), narrowed, 0)
+        return out
 
     def path(self, scores: np.ndarray) -> np.ndarray:
         """The best language of each word: its scores less a penalty per change of language."""
@@ -131,7 +147,7 @@ class Labeller:
         numbers: defaultdict[str, int] = defaultdict(count().__next__)
         found = [np.fromiter(map(numbers.__getitem__, _words((t or "").lower())), np.int64) for t in texts]
         known = len(self.model.languages)
-        scores = np.array([self.score(w) for w in numbers], np.float32).reshape(len(numbers), known)
+        scores = self.score(list(numbers))
         letters = np.array([sum(map(str.isalpha, w)) for w in numbers], np.int64)
         for words in found:
             if not known or not letters[words].any():

@@ -8,13 +8,11 @@ letters.  Scores are learned from labelled texts.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain, count
+from itertools import count
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -22,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-BINS = 1 << 15
+BIN_BITS = 15
+BINS = 1 << BIN_BITS
 GROUP = 3
 #: Distinct words scored together.
 WORDS = 20_000
@@ -38,26 +37,29 @@ SCRIPTS = (
 )
 _STARTS = [start for start, _ in SCRIPTS]
 _KINDS = sorted({kind for _, kind in SCRIPTS})
-_KIND = [_KINDS.index(kind) for _, kind in SCRIPTS]
+_KIND = np.array([_KINDS.index(kind) for _, kind in SCRIPTS])
 
 _words = re.compile(r"[^\W\d_]+").findall
 
 
-def script(word: str) -> int:
-    """Number of the script of a word's first letter beyond ASCII, else of Latin."""
-    letter = "a" if word.isascii() else next(c for c in word if c > "\x7f")
-    return _KIND[bisect_right(_STARTS, ord(letter)) - 1]
+def coded(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Letter groups and scripts of words: group bins by size (rows) and letter, each word's first letter, its script.
 
-
-@lru_cache(1 << 17)
-def _bin(group: str) -> int:
-    return crc32(group.encode("utf-8", "surrogatepass")) % BINS
-
-
-def letter_groups(word: str) -> list[int]:
-    """Hashed groups of up to three letters of a word, its ends marked."""
-    marked = f"<{word}>"
-    return [_bin(marked[n : n + size]) for size in range(1, GROUP + 1) for n in range(len(marked) - size + 1)]
+    Words are marked with ``<`` and ``>``.  A group that would run over the end of its word is in bin ``BINS``.  The
+    script is that of the first letter beyond ASCII, else Latin.
+    """
+    codes = np.frombuffer(f"<{'><'.join(words)}>".encode("utf-32-le", "surrogatepass"), "<u4")
+    starts = np.flatnonzero(codes == ord("<"))
+    bins = np.full((GROUP, len(codes)), BINS, np.int32)
+    hashed, inside = np.zeros(len(codes), np.uint32), np.ones(len(codes), bool)
+    for size in range(GROUP):
+        hashed = hashed[: len(codes) - size] * np.uint32(0x9E3779B1) + codes[size:] + np.uint32(1)
+        inside = inside[: len(codes) - size]
+        bins[size, : len(hashed)][inside] = (hashed * np.uint32(0x85EBCA6B))[inside] >> np.uint32(32 - BIN_BITS)
+        inside = inside & (codes[size:] != ord(">"))
+    beyond = np.minimum.reduceat(np.where(codes > 0x7F, np.arange(len(codes)), len(codes)), starts)
+    letters = np.append(codes, np.uint32(ord("a")))[beyond]
+    return bins, starts, _KIND[np.searchsorted(_STARTS, letters, side="right") - 1]
 
 
 class LanguageModel(NamedTuple):
@@ -87,7 +89,10 @@ def fit(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col:
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
                 bins = found.setdefault(lang, np.zeros(BINS + len(_KINDS), np.int64))
                 words = _words(text.lower())
-                np.add.at(bins, [g for w in words for g in letter_groups(w)] + [BINS + script(w) for w in words], 1)
+                for at in range(0, len(words), WORDS):
+                    groups, _, scripts = coded(words[at : at + WORDS])
+                    bins[:BINS] += np.bincount(groups.ravel(), minlength=BINS + 1)[:BINS]
+                    bins[BINS:] += np.bincount(scripts, minlength=len(_KINDS))
         for lang, bins in found.items():
             at = np.flatnonzero(bins)
             yield pd.DataFrame({"lang": lang, "bin": at, "n": bins[at]})
@@ -106,16 +111,15 @@ class Labeller:
 
     def __init__(self, model: LanguageModel, penalty: float = 12.0):
         self.model, self.penalty = model, penalty
+        self.groups = np.vstack([model.groups, np.zeros((1, len(model.languages)), np.float32)])
 
     def score(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in every language; languages that never use its script are out of reach."""
         out = np.zeros((len(words), len(self.model.languages)), np.float32)
         for at in range(0, len(words) if out.size else 0, WORDS):
-            block = words[at : at + WORDS]
-            groups = list(map(letter_groups, block))
-            starts = np.cumsum([0, *map(len, groups[:-1])])
-            total = np.add.reduceat(self.model.groups[list(chain.from_iterable(groups))], starts, axis=0)
-            allowed = self.model.scripts[list(map(script, block))]
+            groups, starts, scripts = coded(words[at : at + WORDS])
+            total = np.add.reduceat(sum(self.groups[bins] for bins in groups), starts, axis=0)
+            allowed = self.model.scripts[scripts]
             narrowed = np.where(allowed, total, total.min(axis=1, keepdims=True) - self.penalty)
             out[at : at + WORDS] = np.where(allowed.any(axis=1, keepdims=True), narrowed, 0)
         return out
@@ -129,17 +133,24 @@ class Labeller:
         lowest = np.minimum.accumulate(np.vstack([np.zeros(scores.shape[1]), gains[:-1]]), axis=0)
         if (gains - lowest).max() <= self.penalty:
             return np.full(len(scores), best)
-        total, origins = scores[0].astype(float), np.zeros(scores.shape, np.int32)
-        stay = np.arange(scores.shape[1])
-        for n in range(1, len(scores)):
-            top = int(total.argmax())
-            moved = total < total[top] - self.penalty
-            origins[n] = np.where(moved, top, stay)
-            total = np.maximum(total, total[top] - self.penalty) + scores[n]
+        # Sums of a few languages are quicker as plain numbers than as small arrays.
+        total, sums = [0.0] * scores.shape[1], array("d")
+        for at in range(0, len(scores), WORDS):
+            for row in scores[at : at + WORDS].tolist():
+                least = max(total) - self.penalty
+                total = [(t if t > least else least) + s for t, s in zip(total, row, strict=True)]
+                sums.extend(total)
+        totals = np.frombuffer(sums).reshape(scores.shape)
+        tops = totals.argmax(axis=1)
+        changed = totals < totals.max(axis=1, keepdims=True) - self.penalty
+        entered = [np.flatnonzero(c) for c in changed.T]
         labels = np.empty(len(scores), np.int64)
-        labels[-1] = total.argmax()
-        for n in range(len(scores) - 1, 0, -1):
-            labels[n - 1] = origins[n, labels[n]]
+        end, lang = len(scores), int(tops[-1])
+        while end:  # back over one stretch of a language at a time
+            known = int(np.searchsorted(entered[lang], end - 1))
+            start = int(entered[lang][known - 1]) + 1 if known else 0
+            labels[start:end] = lang
+            end, lang = start, int(tops[start - 1])
         return labels
 
     def label(self, texts: list[str | None]) -> Iterator[tuple[str, float, list[dict[str, object]]]]:

@@ -16,6 +16,10 @@ from slotwise.llm import bpe, decontaminate, jobs, quality_classifier, quality_r
 from slotwise.operators.carry import cut_lineage
 
 
+#: Small blocks for encoding, as executors still hold memory that the stages before used.
+TOKEN_BLOCK_CHARS = 2 << 20
+
+
 def _with(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``operator`` applied to each document's text, with the document beside it in ``_doc``, so that no names clash."""
     return operator(docs.select(F.struct("*").alias("_doc")))
@@ -46,7 +50,7 @@ def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokens_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The tokens of every document, packed as little-endian unsigned 32-bit integers."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], jobs.MULTILINGUAL_RANKS))
-    return bpe.with_tokens(docs.select("doc_id", "text"), ranks).select("doc_id", "n_tokens", "tokens")
+    return bpe.with_tokens(docs.select("doc_id", "text"), ranks, block_chars=TOKEN_BLOCK_CHARS).select("doc_id", "n_tokens", "tokens")
 
 
 STAGES = [

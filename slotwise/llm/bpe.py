@@ -18,12 +18,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.pretokens import Chunks
+from slotwise.llm.pretokens import Chunks, pieces
 
 #: No token: a word's end, a place whose token was merged into the one before, or a pair that does not merge.
 NONE = -1
 #: Characters of text whose words are laid out together, which bounds the memory of a task.
 BLOCK_CHARS = 6 << 20
+#: Chunks whose tokens a task remembers from one block to the next; it forgets them all when there are more.
+KNOWN_CHUNKS = 200_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -39,6 +41,8 @@ class Codec:
         lines = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in ranks.items()}
+        #: Packed tokens of chunks that earlier texts had.
+        self.known: dict[str, bytes] = {}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
 
     @cached_property
@@ -77,12 +81,15 @@ class Codec:
         rank_at = np.append(self._pair_ranks(ids[:-1], ids[1:]), NONE)
         order = np.argsort(rank_at, kind="stable")[np.count_nonzero(rank_at < 0) :]
         due, starts = np.unique(rank_at[order], return_index=True)
-        index = dict(zip(due.tolist(), map(np.ndarray.tolist, np.split(order, starts[1:])), strict=False))
+        index = dict(zip(due.tolist(), np.split(order.astype(np.int32), starts[1:]), strict=False))
+        made: dict[int, list[int]] = {}  # places that merges made, by rank
         heapify(due := list(index))
         while due:
             rank = heappop(due)
-            places = np.array(index.pop(rank))
-            places = np.unique(places[rank_at[places] == rank])
+            places = np.array(made.pop(rank, ()), np.int32)
+            if rank in index:
+                places = np.concatenate([index.pop(rank), places])
+            places = np.sort(places[rank_at[places] == rank])
             first = np.diff(word[places], prepend=-1) != 0
             left, waiting = places[first], places[~first]
             right = after[left]
@@ -94,22 +101,27 @@ class Codec:
             touched = np.concatenate([left, leader, waiting])
             touched = touched[rank_at[touched] >= 0]
             for new, at in zip(rank_at[touched].tolist(), touched.tolist(), strict=True):
-                if new not in index:
-                    index[new] = []
-                    heappush(due, new)
-                index[new].append(at)
+                if new not in made:
+                    made[new] = []
+                    if new not in index:
+                        heappush(due, new)
+                made[new].append(at)
         packed, stops = ids[ids >= 0].astype("<u4").tobytes(), (4 * np.cumsum(ids >= 0)[ends]).tolist()
         return [packed[a:b] for a, b in zip([0, *stops], stops, strict=False)]
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """The packed tokens of every text; the distinct words of all ``texts`` are encoded together."""
-        found = Chunks(texts)
-        parts = found.pieces()
+        found, known = Chunks(texts), self.known
+        new = [c for c in found.chunks if c not in known]
+        parts = list(map(pieces, new))
         words = {w: w.encode("utf-8", "surrogatepass") for w in set(chain.from_iterable(parts))}
         packed = {w: self.ranks[b].to_bytes(4, "little") for w, b in words.items() if b in self.ranks}  # one token as a whole
         rest = [w for w in words if w not in packed]
         packed.update(zip(rest, self.replay([words[w] for w in rest]), strict=True))
-        chunks = [packed[ps[0]] if len(ps) == 1 else b"".join([packed[p] for p in ps]) for ps in parts]
+        known.update((c, packed[ps[0]] if len(ps) == 1 else b"".join([packed[p] for p in ps])) for c, ps in zip(new, parts, strict=True))
+        chunks = [known[c] for c in found.chunks]
+        if len(known) > KNOWN_CHUNKS:
+            known.clear()
         for numbers in found.texts:
             yield b"".join([chunks[n] for n in numbers.tolist()])
 
@@ -118,25 +130,25 @@ class Codec:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-def _blocks(texts: list[str | None]) -> Iterator[list[str | None]]:
-    """``texts`` in order, in blocks that begin when the one before has :data:`BLOCK_CHARS`."""
+def _blocks(texts: list[str | None], block_chars: int = BLOCK_CHARS) -> Iterator[list[str | None]]:
+    """``texts`` in order, in blocks that begin when the one before has ``block_chars``."""
     start = size = 0
     for n, text in enumerate(texts):
-        if size >= BLOCK_CHARS:
+        if size >= block_chars:
             yield texts[start:n]
             start, size = n, 0
         size += len(text or "")
     yield texts[start:]
 
 
-def encoded(text: Column, rank_file: bytes) -> Column:
+def encoded(text: Column, rank_file: bytes, block_chars: int = BLOCK_CHARS) -> Column:
     """Struct column of ``text``: ``tokens``, packed, and ``decoded``, the bytes that these tokens stand for."""
 
     @F.pandas_udf("tokens binary, decoded binary")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = Codec(rank_file)
         for texts in batches:
-            for block in _blocks(texts.tolist()):
+            for block in _blocks(texts.tolist(), block_chars):
                 tokens = list(codec.encode(block))
                 yield pd.DataFrame({"tokens": tokens, "decoded": map(codec.decode, tokens)}, dtype=object)
 
@@ -155,14 +167,15 @@ def decoded(tokens: Column, rank_file: bytes) -> Column:
     return of(tokens)
 
 
-def with_tokens(docs: DataFrame, rank_file: bytes, text_col: str = "text") -> DataFrame:
+def with_tokens(docs: DataFrame, rank_file: bytes, text_col: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` with ``tokens``, the packed tokens of the whole text, their number ``n_tokens``, and ``decoded``.
 
     ``decoded`` has the bytes that the tokens stand for, to check the round trip.  Null and empty texts have no tokens.
     Repeated rows are encoded alike, an empty table stays empty, and input columns named like the new ones are
-    replaced.
+    replaced.  Texts are encoded in blocks of about ``block_chars`` characters: smaller ones take less memory and more
+    time, and give the same tokens.
     """
-    out = docs.withColumn("_encoded", encoded(F.col(text_col), rank_file))
+    out = docs.withColumn("_encoded", encoded(F.col(text_col), rank_file, block_chars))
     return out.withColumns({
         "tokens": F.col("_encoded.tokens"),
         "n_tokens": F.expr("octet_length(_encoded.tokens) div 4"),

@@ -1,5 +1,8 @@
 """Learned operators on held-out rows and odd ones, and the whole pipeline."""
 
+from itertools import product
+
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -26,6 +29,20 @@ def test_mixed_and_odd_texts(spark):
     assert {r.lang_pred for r in language.with_language(docs, language.fit(docs.limit(0))).collect()} == {"und"}
 
 
+def test_best_path_among_all_label_sequences():
+    """No sequence of languages has a higher sum of scores, less a penalty per change, than the path found."""
+    labeller = language.Labeller(language.LanguageModel(["xx", "yy", "zz"], np.zeros((language.BINS, 3), np.float32), np.ones((1, 3), bool)), penalty=3.0)
+    random = np.random.default_rng(7)
+
+    def worth(scores, labels):
+        return scores[np.arange(len(scores)), labels].sum() - 3.0 * np.count_nonzero(np.diff(labels))
+
+    for size in (1, 2, 7, 7, 7, 7, 7, 7):
+        scores = random.normal(scale=3, size=(size, 3))
+        best = max(worth(scores, np.array(labels)) for labels in product(range(3), repeat=size))
+        assert abs(worth(scores, labeller.path(scores)) - best) < 1e-9
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     found = jobs.document_quality(spark, root).where("held_out").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")

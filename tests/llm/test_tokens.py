@@ -25,12 +25,11 @@ def texts():
 
 
 @pytest.mark.parametrize("block_chars", [1, 1 << 20])
-def test_encoding_equals_the_library_and_decodes_to_the_text(spark, texts, block_chars, monkeypatch):
-    monkeypatch.setattr(bpe, "BLOCK_CHARS", block_chars)
+def test_encoding_equals_the_library_and_decodes_to_the_text(spark, texts, block_chars):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     library = tiktoken.Encoding("test", pat_str=pretokens.PATTERN, mergeable_ranks=bpe.Codec(ranks).ranks, special_tokens={})
     docs = spark.createDataFrame(list(enumerate(texts)), "n_tokens long, text string").withColumn("id", F.col("n_tokens"))
-    out = bpe.with_tokens(docs, ranks).withColumn("again", bpe.decoded(F.col("tokens"), ranks))
+    out = bpe.with_tokens(docs, ranks, block_chars=block_chars).withColumn("again", bpe.decoded(F.col("tokens"), ranks))
     for row in out.collect():
         want = library.encode_ordinary(texts[row.id] or "")
         assert np.frombuffer(row.tokens, "<u4").tolist() == want and row.n_tokens == len(want)

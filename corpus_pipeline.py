@@ -18,6 +18,13 @@ from slotwise.operators.carry import cut_lineage
 
 #: Small blocks for encoding, as executors still hold memory that the stages before used.
 TOKEN_BLOCK_CHARS = 2 << 20
+#: Bytes of rows that Spark hands to Python at a time, on both sides of the pipe, instead of its default of 64 MB.
+BATCH_BYTES = 4 << 20
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Bound what the Python operators of this session hold at once, however long the texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def _with(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -32,23 +39,27 @@ def quality_rules_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def quality_classifier_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that their labelled neighbours call bad; without labels among them all stay."""
+    _small_batches(spark)
     model = jobs.quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return _with(docs, lambda d: quality_classifier.with_quality_score(d, model, text_col="_doc.text")).where("predicted = 1").select("_doc.*")
 
 
 def near_duplicates_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    _small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a passage of a benchmark item."""
+    _small_batches(spark)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return _with(docs, lambda d: decontaminate.with_passages(d, benchmark, text_col="_doc.text")).where("n_hit = 0").select("_doc.*")
 
 
 def tokens_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The tokens of every document, packed as little-endian unsigned 32-bit integers."""
+    _small_batches(spark)
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], jobs.MULTILINGUAL_RANKS))
     return bpe.with_tokens(docs.select("doc_id", "text"), ranks, block_chars=TOKEN_BLOCK_CHARS).select("doc_id", "n_tokens", "tokens")
 

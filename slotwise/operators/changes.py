@@ -21,7 +21,8 @@ from slotwise.operators.relations import (
     relation_history,
     unchanged_names,
 )
-from slotwise.operators.transactions import SESSION_KEY, committed_events, sequence_messages, without_images
+from slotwise.operators.quarantine import split_or_fail
+from slotwise.operators.transactions import SESSION_KEY, committed_events, sequence_messages, transaction_too_large, without_images
 
 # The twelve fields of a change event, in their serialized order.
 CONTRACT_FIELDS = [
@@ -113,6 +114,8 @@ def build_changes(
     shard_width: int = DEFAULT_SHARD_WIDTH,
     messages: DataFrame | None = None,
     extended: bool = False,
+    on_error: str = "quarantine",
+    limits: DataFrame | None = None,
 ) -> DataFrame:
     """Raw frames -> one change event per committed change, whole transactions only.
 
@@ -121,12 +124,26 @@ def build_changes(
     cut off by the end of a session is dropped there and kept when the next
     session redelivers it.  Rows are named by the latest RELATION of their
     relation id earlier in the same session.
+
+    With ``on_error='quarantine'`` malformed frames and rows that no relation
+    names give no event; ``frame_errors``, ``unknown_relations`` and
+    ``arity_errors`` list them.  With ``on_error='fail'`` any of them stops
+    the job, as does a transaction, open or committed, with more events than
+    its source's limit (``limits``: see ``transaction_too_large``).
     """
-    msgs = cut_lineage(messages if messages is not None else decode_frames(frames))
+    msgs, _ = split_or_fail(messages if messages is not None else decode_frames(frames), on_error)
+    msgs = cut_lineage(msgs if on_error == "fail" or messages is None else messages)
     # Framing moves only the slim message columns; the row images join back once, per event.
     seq_msgs = cut_lineage(sequence_messages(without_images(msgs), shard_width=shard_width))
-    history = relation_history(msgs)
-    return shape_changes(named_events(seq_msgs, history, images=msgs), extended=extended)
+    named = named_events(seq_msgs, relation_history(msgs), images=msgs)
+    if on_error == "fail":
+        large = transaction_too_large(seq_msgs, limits).first()
+        if large is not None:
+            raise ValueError(f"transaction {large.source_id}/{large.xid} has {large.n_events} events, over the limit of {large.limit}")
+        where = F.concat_ws("/", "source_id", F.col("session_id").cast("string"), F.col("seq").cast("string"))
+        failure = F.raise_error(F.concat(F.lit("no relation fits the row of frame "), where)).cast("boolean")
+        named = named.withColumn("arity_ok", F.when(F.col("arity_ok"), True).otherwise(failure))
+    return shape_changes(named, extended=extended)
 
 
 def dedup_events(changes: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotwise.operators.carry import cut_lineage, scratch_folder
 from slotwise.operators.changes import build_changes, dedup_events
@@ -56,3 +58,15 @@ def line_events(spark: SparkSession, root: str) -> DataFrame:
 def shared_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's outputs under the session's shared scratch folder."""
     return f"{scratch_folder(spark)}/slotwise-{name}-{uuid.uuid4().hex}"
+
+
+def written_by(df: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` with a folder per value of the columns ``by``, and read it back.
+
+    Rows are brought together by those columns, so that few files result; adaptive execution splits large folders over
+    several tasks.  Folders are named by copies of the columns, as an empty text in a folder's name is read as null.
+    """
+    folders = [f"part_{c}" for c in by]
+    rows = df.hint("rebalance", *by).withColumns({f: F.col(c) for f, c in zip(folders, by, strict=True)})
+    rows.write.partitionBy(*folders).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

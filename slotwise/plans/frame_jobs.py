@@ -17,7 +17,9 @@ from slotwise.plans.common import (
     line_events,
     messages,
     sequenced,
+    shared_work_dir,
     table,
+    written_by,
 )
 
 
@@ -46,14 +48,25 @@ def schema_drift(spark: SparkSession, root: str) -> DataFrame:
     return relations.schema_drift(history(spark, root))
 
 
-def build_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Committed change events from frames, whole transactions only."""
-    return frame_changes(spark, root, cut=False)
+def build_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Committed change events from frames, whole transactions only.
+
+    Writes two tables under ``out``, a new folder in the shared scratch folder unless given: ``errors`` lists the
+    malformed frames, ``changes`` has the events, a folder per source.  Returns ``changes``.
+    """
+    out = out or shared_work_dir(spark, "changes")
+    msgs = messages(spark, root)
+    decode.frame_errors(msgs).write.parquet(f"{out}/errors")
+    return written_by(changes.build_changes(None, messages=msgs), f"{out}/changes", ["source_id"])
 
 
-def replicate_current_state(spark: SparkSession, root: str) -> DataFrame:
-    """Frames to the current row set of every captured table."""
-    return apply.current_state(frame_changes_dedup(spark, root))
+def replicate_current_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Frames to the current row set of every captured table.
+
+    Written to ``out``, a new folder in the shared scratch folder unless given, with a folder per captured table.
+    """
+    state = apply.current_state(frame_changes_dedup(spark, root))
+    return written_by(state, out or shared_work_dir(spark, "state"), ["source_id", "schema", "table"])
 
 
 def unknown_relations(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ out here and listed by their own audits, so nothing vanishes unreported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.operators.carry import DEFAULT_SHARD_WIDTH, cut_lineage
@@ -62,6 +62,14 @@ def named_events(seq_msgs: DataFrame, history: DataFrame, images: DataFrame | No
     return named.withColumn("arity_ok", arity_ok)
 
 
+def lacks_values() -> Column:
+    """Whether an INSERT or a full old row leaves a value out as unchanged, which only the new row of an UPDATE may."""
+    def unsent(image: str) -> Column:
+        return F.exists(image, lambda value: value["tag"] == "u")
+
+    return F.coalesce((F.col("kind") == "insert") & unsent("new_tuple"), F.lit(False)) | F.coalesce((F.col("old_kind") == "O") & unsent("old_tuple"), F.lit(False))
+
+
 def shape_changes(named: DataFrame, extended: bool = False) -> DataFrame:
     """Named events -> contract rows (plus source_id, session_id, end_lsn).
 
@@ -128,7 +136,7 @@ def build_changes(
     With ``on_error='quarantine'`` malformed frames and rows that no relation
     names give no event; ``frame_errors``, ``unknown_relations`` and
     ``arity_errors`` list them.  With ``on_error='fail'`` any of them stops
-    the job, as does a transaction, open or committed, with more events than
+    the job, as does a row of :func:`lacks_values` or a transaction, open or committed, with more events than
     its source's limit (``limits``: see ``transaction_too_large``).
     """
     msgs, _ = split_or_fail(messages if messages is not None else decode_frames(frames), on_error)
@@ -141,8 +149,8 @@ def build_changes(
         if large is not None:
             raise ValueError(f"transaction {large.source_id}/{large.xid} has {large.n_events} events, over the limit of {large.limit}")
         where = F.concat_ws("/", "source_id", F.col("session_id").cast("string"), F.col("seq").cast("string"))
-        failure = F.raise_error(F.concat(F.lit("no relation fits the row of frame "), where)).cast("boolean")
-        named = named.withColumn("arity_ok", F.when(F.col("arity_ok"), True).otherwise(failure))
+        failure = F.raise_error(F.concat(F.lit("no relation fits the row, or a value is missing, in frame "), where)).cast("boolean")
+        named = named.withColumn("arity_ok", F.when(F.col("arity_ok") & ~lacks_values(), True).otherwise(failure))
     return shape_changes(named, extended=extended)
 
 

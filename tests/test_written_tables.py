@@ -58,6 +58,8 @@ def test_rejected_lines_are_counted_by_file(spark, root, tmp_path):
         ([REL, BEGIN, GULL, b"Y\0\0", COMMIT], "malformed frame src/7/4"),
         ([REL, BEGIN, payloads.insert(999, ["1"]), COMMIT], "frame src/7/3"),
         ([REL, BEGIN, payloads.insert(502, ["1"]), COMMIT], "frame src/7/3"),
+        ([REL, BEGIN, payloads.insert(502, ["1", payloads.UNSENT]), COMMIT], "frame src/7/3"),
+        ([REL, BEGIN, payloads.update(502, ["1", "Tern"], ["1", payloads.UNSENT]), COMMIT], "frame src/7/3"),
         ([REL, BEGIN, GULL, TERN, GULL], "3 events, over the limit of 2"),
     ],
 )
@@ -69,4 +71,4 @@ def test_event_building_can_stop_at_faults(spark, sent, message):
 
 def test_event_building_passes_a_transaction_of_exactly_the_limit(spark):
     limits = spark.createDataFrame([("src", 2)], "source_id string, max_events long")
-    assert build_changes(frames(spark, [REL, BEGIN, GULL, TERN, COMMIT]), on_error="fail", limits=limits).count() == 2
+    assert build_changes(frames(spark, [REL, BEGIN, GULL, payloads.update(502, ["1", payloads.UNSENT]), COMMIT]), on_error="fail", limits=limits).count() == 2

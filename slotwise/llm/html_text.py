@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -21,89 +22,163 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of an article.
 BESIDES = frozenset(
-    "aside audio button canvas datalist dialog embed footer form head header iframe menu nav noscript object script search select style svg "
+    "aside audio button canvas datalist dialog embed footer head header iframe menu nav noscript object script search select style svg "
     "template textarea title video".split()
 )
-#: Words in the class, id or role of such parts of a page: menus, headers, footers, sidebars, notices, adverts, comments.
-BESIDES_NAMES = frozenset(
-    "breadcrumb breadcrumbs menu nav navbar navigation masthead header banner footer contentinfo sidebar complementary widget related "
-    "recommended share social alert consent cookie cookies gdpr modal newsletter notice popup subscribe ad ads advert advertisement adverts "
-    "promo promotion sponsor sponsored comment comments disqus replies".split()
+#: Words in the class, id or role of menus, headers, footers, sidebars and notices; layouts name whole pages so as well.
+FRAME_NAMES = frozenset(
+    "breadcrumb breadcrumbs menu nav navbar navigation masthead header banner footer contentinfo sidebar complementary widget share social "
+    "alert notice".split()
+)
+#: Words in those of adverts, comments, consent boxes and teasers, in which even an article is not the page's own.
+FOREIGN_NAMES = frozenset(
+    "related recommended consent cookie cookies gdpr modal newsletter popup subscribe ad ads advert advertisement adverts promo promotion "
+    "sponsor sponsored comment comments disqus replies".split()
 )
 #: Elements that hold the content of a page, whatever their names.
 HOLDERS = frozenset("html body main article".split())
+#: Elements that group blocks of text.
+CONTAINERS = frozenset("body center div fieldset form html section td".split())
 
 _names = re.compile(r"[A-Za-z]+").findall
 _name_parts = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
+#: Names that tell what an element has or is about (with-sidebar, tag-cookies), or whose builder calls every part a widget.
+_telling = re.compile(r"(?<!\S)(?:(?:with|without|has|no|category|tag)[-_]\S+|\w+-widget\S*)").sub
+
+
+class Part:
+    """The page, an article or main element, or an element that may be beside the content."""
+
+    __slots__ = ("kind", "parent", "scope", "size", "titled", "free", "beside", "shut", "held")
+
+    def __init__(self, kind: str, parent: Part | None) -> None:
+        self.kind, self.parent = kind, parent
+        #: The nearest part around it whose text its own is compared with.
+        self.scope: Part = self if parent is None else parent.scope if parent.kind == "frame" else parent
+        self.size = 0
+        self.titled = self.free = self.beside = self.shut = False
+        self.held: Part | None = None
+
+    def add_to_parent(self) -> None:
+        """Count its text for the part around it, unless it is foreign there."""
+        if self.parent and self.kind not in ("never", "foreign"):
+            self.parent.size += self.size
+            self.parent.free |= self.kind in ("article", "main") and self.size > 0 and self.parent is self.scope
+        if self.parent:
+            self.parent.titled |= self.titled
+
+    def judge(self) -> None:
+        """Decide whether it is beside the content, after the parts around it; ``shut`` if articles inside it are too."""
+        up, scope = self.parent, self.scope
+        if up is None:
+            return
+        if self.kind == "main":
+            self.beside = self.shut = False
+        elif self.kind == "article":
+            self.shut = up.shut or up.beside and scope.free
+            self.beside = self.shut
+        elif self.kind == "frame":
+            self.shut, self.beside = up.shut, up.beside or 2 * self.size <= scope.size
+        else:
+            whole = self.kind == "foreign" and self.size > scope.size and (self.titled or scope.parent is None and not scope.size)
+            self.shut = self.beside = up.beside or not whole
+        self.held = up.held or (self if self.kind in ("article", "main") and not self.beside else None)
 
 
 class Line(NamedTuple):
     text: str
     tags: int
-    region: int
-    besides: bool
+    linked: int
+    place: int
+    part: Part
 
 
-class _Lines(HTMLParser):
-    """Collects the lines of a page, with their tags, the content region they lie in and whether they are beside it.
+class Open(NamedTuple):
+    """An open element: its part, whether its text is left out, the containers of its blocks and of itself, whether it links."""
+
+    tag: str
+    part: Part
+    muted: str
+    inner: int
+    place: int
+    link: bool
 
-    Regions are numbered: one per outermost article or main element, and one per stretch between parts that are
-    beside the content, those below 0.
-    """
+
+class _Lines(HTMLParser):
+    """Collects the lines of a page, with their tags, the characters in links, their container and the part they lie in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.parts: list[str] = []
-        self.tags = self.besides = self.muted = self.holders = self.regions = 0
-        self.open: list[tuple[str, bool, bool]] = []
+        self.texts: list[str] = []
+        self.tags = self.linked = self.containers = 0
+        self.parts = [Part("page", None)]
+        self.open = [Open("", self.parts[0], "", 0, 0, False)]
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
+        text = " ".join("".join(self.texts).split())
         if text:
-            self.lines.append(Line(text, self.tags, self.regions if self.holders else -1 - self.regions, self.besides > 0))
-        self.parts, self.tags = [], 0
-
-    def close_last(self) -> None:
-        tag, besides, holder = self.open.pop()
-        self.besides -= besides
-        self.muted -= besides and tag not in BLOCKS
-        self.holders -= holder
+            self.lines.append(Line(text, self.tags, self.linked, self.open[-1].place, self.open[-1].part))
+            self.open[-1].part.size += len(text)
+        self.texts, self.tags, self.linked = [], 0, 0
+
+    def kind(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
+        if tag in HOLDERS:
+            return tag if tag in ("article", "main") else ""
+        if tag in BESIDES:
+            return "never"
+        named = {n.lower() for k, v in attrs if v and k in ("class", "id", "role") for v in [_telling("", v)] for n in _names(v) + _name_parts(v)} if attrs else set()
+        return "foreign" if not FOREIGN_NAMES.isdisjoint(named) else "frame" if tag == "form" or not FRAME_NAMES.isdisjoint(named) else ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
             # A paragraph without end tag ends where the next block starts.
-            at = next((n for n in range(len(self.open) - 1, -1, -1) if self.open[n][0] in BLOCKS), -1)
-            if at >= 0 and self.open[at][0] == "p":
-                del self.open[at + 1 :]
-                self.close_last()
+            at = next((n for n in range(len(self.open) - 1, 0, -1) if self.open[n].tag in BLOCKS), 0)
+            if self.open[at].tag == "p":
+                del self.open[at:]
         elif tag == "br":
-            self.parts.append(" ")
+            self.texts.append(" ")
         self.tags += 1
         if tag in VOID:
             return
-        named = {n.lower() for k, v in attrs if v and k in ("class", "id", "role") for n in _names(v) + _name_parts(v)} if attrs and tag not in HOLDERS else ()
-        besides = tag in BESIDES or not BESIDES_NAMES.isdisjoint(named)
-        holder = tag in ("article", "main")
-        if (besides and not self.besides or holder) and not self.holders:
-            self.regions += 1
-        self.besides += besides
-        self.muted += besides and tag not in BLOCKS  # inside a line, so its text is left out instead
-        self.holders += holder
-        self.open.append((tag, besides, holder))
+        up, kind = self.open[-1], self.kind(tag, attrs)
+        part = up.part
+        if kind:
+            part = Part(kind, part)
+            self.parts.append(part)
+        part.titled |= tag in ("h1", "main")
+        # Text inside a line is left out at once; an element around blocks is judged when the page is known.
+        muted = "" if tag in BLOCKS and up.muted != "never" else up.muted
+        if kind and tag not in BLOCKS and muted != "never":
+            muted = kind
+        inner, place = up.inner, up.place
+        if tag in CONTAINERS:
+            self.containers += 1
+            inner = self.containers
+            place = inner if up.tag in ("", "html", "body") else up.inner
+        elif tag in BLOCKS:
+            place = up.inner
+        self.open.append(Open(tag, part, muted, inner, place, up.link or tag == "a"))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
-        if any(name == tag for name, _, _ in self.open):
-            while self.open[-1][0] != tag:
-                self.close_last()
-            self.close_last()
+        at = next((n for n in range(len(self.open) - 1, 0, -1) if self.open[n].tag == tag), 0)
+        if at:
+            del self.open[at:]
 
     def handle_data(self, data: str) -> None:
-        if not self.muted:
-            self.parts.append(data)
+        if not self.open[-1].muted:
+            self.texts.append(data)
+            if self.open[-1].link:
+                self.linked += len(" ".join(data.split()))
+
+    def judge(self) -> None:
+        for part in reversed(self.parts):
+            part.add_to_parent()
+        for part in self.parts:
+            part.judge()
 
 
 def _smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -126,24 +201,30 @@ def _threshold(ratios: np.ndarray) -> float:
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The article of a page, one line per block; empty for null, empty and text-free pages.
 
-    Lines in menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments never count.  Among the
-    other regions those are selected in which a smoothed text-to-tag ratio reaches the upper cluster; regions in
-    article or main elements go before others.  A selected region is kept whole, short lines included.
+    Lines in menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments never count, but a form or
+    named element around the article or most of the text is no such part.  Among the other regions those are selected
+    in which a smoothed text-to-tag ratio reaches the upper cluster; article and main elements go before other text.
+    Of that, stretches between adverts are regions.  A selected region is kept whole, short lines included.
     """
     parser = _Lines()
     parser.feed(html or "")
     if parser.rawdata[:1] != "<":  # else the page breaks off inside a tag
         parser.close()
     parser.end_line()
-    inside = [x for x in parser.lines if not x.besides]
+    parser.judge()
+    inside = [x for x in parser.lines if not x.part.beside]
     if not inside:
         return ""
-    ratios = _smoothed(np.array([0 if x.besides else len(x.text) / max(x.tags, 1) for x in parser.lines]), sigma)
+    ratios = _smoothed(np.array([0 if x.part.beside else len(x.text) / max(x.tags, 1) for x in parser.lines]), sigma)
     border = _threshold(ratios)
-    dense = {x.region for x, ratio in zip(parser.lines, ratios, strict=True) if not x.besides and ratio >= border}
-    held = {x.region for x in inside if x.region > 0}
-    chosen = dense & held or held or dense or {x.region for x in inside}
-    return "\n".join(x.text for x in inside if x.region in chosen)
+    dense = [x for x, ratio in zip(parser.lines, ratios, strict=True) if not x.part.beside and ratio >= border]
+    if held := {x.part.held for x in inside if x.part.held}:
+        chosen = {x.part.held for x in dense if x.part.held} or held
+        return "\n".join(x.text for x in inside if x.part.held in chosen)
+    found = {id(x) for x in dense}
+    stretches = (list(lines) for beside, lines in groupby(parser.lines, lambda x: x.part.beside) if not beside)
+    kept = [s for s in stretches if any(id(x) in found for x in s)]
+    return "\n".join(x.text for s in kept or [inside] for x in s)
 
 
 def extracted(html: Column) -> Column:

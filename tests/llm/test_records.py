@@ -76,3 +76,12 @@ def test_main_text_of_pages(spark):
     got = {r.id: (r.text, r.n_chars) for r in html_text.with_main_text(pages).collect()}
     assert got == {n: (text, len(text)) for n, text in enumerate(PAGES.values())}
     assert html_text.with_main_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("wrapper", ["form id=aspnetForm", "div class='with-sidebar'", "div class='elementor-widget elementor-widget-text'", "div id=sidebar-layout"])
+def test_wrappers_of_whole_pages_hide_nothing(wrapper):
+    """The page is made up."""
+    besides = "<nav>menu</nav><div class=sidebar>links</div>", "<div class=ad>buy</div><div id=comments><article><p>first!</p></article></div>"
+    end = f"</{wrapper.split()[0]}><div class=footer>address</div>"
+    for story in ("<article><h1>T</h1><p>The story itself, told at some length.</p></article>", "<h1>T</h1><p>The story itself, told at some length.</p>"):
+        assert html_text.main_text(f"<body><{wrapper}>{besides[0]}{story}{besides[1]}{end}") == "T\nThe story itself, told at some length."

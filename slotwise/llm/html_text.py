@@ -204,7 +204,8 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     Lines in menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments never count, but a form or
     named element around the article or most of the text is no such part.  Among the other regions those are selected
     in which a smoothed text-to-tag ratio reaches the upper cluster; article and main elements go before other text.
-    Of that, stretches between adverts are regions.  A selected region is kept whole, short lines included.
+    Of that, stretches between adverts are regions, and one below the border is left out only if it is mostly links
+    and no selected text lies in its container.  A selected region is kept whole, short lines included.
     """
     parser = _Lines()
     parser.feed(html or "")
@@ -221,9 +222,9 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     if held := {x.part.held for x in inside if x.part.held}:
         chosen = {x.part.held for x in dense if x.part.held} or held
         return "\n".join(x.text for x in inside if x.part.held in chosen)
-    found = {id(x) for x in dense}
+    places = {x.place for x in dense}
     stretches = (list(lines) for beside, lines in groupby(parser.lines, lambda x: x.part.beside) if not beside)
-    kept = [s for s in stretches if any(id(x) in found for x in s)]
+    kept = [s for s in stretches if any(x.place in places for x in s) or 2 * sum(x.linked for x in s) <= sum(len(x.text) for x in s)]
     return "\n".join(x.text for s in kept or [inside] for x in s)
 
 

@@ -85,3 +85,14 @@ def test_wrappers_of_whole_pages_hide_nothing(wrapper):
     end = f"</{wrapper.split()[0]}><div class=footer>address</div>"
     for story in ("<article><h1>T</h1><p>The story itself, told at some length.</p></article>", "<h1>T</h1><p>The story itself, told at some length.</p>"):
         assert html_text.main_text(f"<body><{wrapper}>{besides[0]}{story}{besides[1]}{end}") == "T\nThe story itself, told at some length."
+
+
+@pytest.mark.parametrize("tag", ["p", "div"])
+@pytest.mark.parametrize("page", ["<body>{}</body>", "<body><div id=content>{}</div></body>"])
+def test_adverts_do_not_split_a_story(tag, page):
+    """The page is made up: 0 stands for an advert, other numbers for the length of a paragraph."""
+    sizes = 40, 200, 0, 500, 450, 600, 0, 200, 150
+    blocks = (f"<{tag}>{'x' * n}</{tag}>" if n else "<div class=ad>buy</div>" for n in sizes)
+    menu = "<div><a>Home</a> <a>News</a></div><div class=banner>sale</div>"
+    text = html_text.main_text(page.format("".join(blocks)).replace("<body>", f"<body>{menu}"))
+    assert [len(line) for line in text.split("\n")] == [n for n in sizes if n]

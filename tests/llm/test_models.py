@@ -60,6 +60,19 @@ def test_quality_scores_of_odd_texts(spark):
     assert {r.score for r in unlearned.collect()} == {0.5}
 
 
+def test_quality_that_only_words_tell(spark):
+    """The texts are made up, all in the same sentences."""
+    random = np.random.default_rng(3)
+    words = {1: "river teacher window garden history letter engine music".split(), 0: "casino jackpot bonus winner lottery wager poker payout".split()}
+
+    def rows(count):
+        return [(n, " ".join("The {} of the {} is near.".format(*random.choice(words[n % 2], 2)) for _ in range(12)), n % 2) for n in range(count)]
+
+    model = quality_classifier.fit(spark.createDataFrame(rows(80), "doc_id long, text string, quality int"))
+    found = quality_classifier.with_quality_score(spark.createDataFrame(rows(20), "doc_id long, text string, quality int"), model)
+    assert found.where("predicted = quality").count() == 20
+
+
 def test_pipeline_keeps_clean_documents_once(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{root}/documents.parquet")

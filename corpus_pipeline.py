@@ -38,9 +38,12 @@ def quality_rules_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def quality_classifier_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that their labelled neighbours call bad; without labels among them all stay."""
+    """Drop documents that their labelled neighbours call bad.
+
+    The neighbours come from the whole table of documents, as those that the stages before dropped show what is bad.
+    """
     _small_batches(spark)
-    model = jobs.quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    model = jobs.quality_model(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return _with(docs, lambda d: quality_classifier.with_quality_score(d, model, text_col="_doc.text")).where("predicted = 1").select("_doc.*")
 
 

@@ -73,6 +73,23 @@ def test_quality_that_only_words_tell(spark):
     assert found.where("predicted = quality").count() == 20
 
 
+def test_pipeline_rejects_poor_documents_that_pass_the_rules(spark, tmp_path):
+    """The texts are made up; the rules drop every document labelled poor, but not the last one."""
+
+    def text(n, poor, every):
+        words = [w.replace("_", chr(97 + (n + i) % 26)) for i in range(12) for w in "the offer_ of_ a_ house_ in town_ is_ good_ for_".split()]
+        return "\n".join(" ".join(w + "!!" * (poor and i % every == 0) for i, w in enumerate(words[at : at + 12])) for at in range(0, 120, 12))
+
+    rows = [(n, text(n, False, 1), 1) for n in range(40)] + [(n, text(n, True, 1).upper(), 0) for n in range(40, 80)] + [(80, text(5, True, 12).upper(), None), (81, text(6, False, 1), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id", "quality").where("quality is not null").write.parquet(f"{tmp_path}/labels.parquet")
+    passed = corpus_pipeline.quality_rules_stage(spark, docs.select("doc_id", "text"), str(tmp_path))
+    assert {r.doc_id for r in passed.collect()} == {*range(40), 80, 81}
+    kept = corpus_pipeline.quality_classifier_stage(spark, passed, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {*range(40), 81}
+
+
 def test_pipeline_keeps_clean_documents_once(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{root}/documents.parquet")

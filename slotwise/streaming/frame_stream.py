@@ -148,9 +148,7 @@ class FrameStreamJob:
             truncs.write.mode("overwrite").parquet(f"{self.out}/context/state_truncates/v={batch_id}")
 
         # 3. durable positions: only what step 1 wrote, nothing for an empty batch
-        changes.groupBy("source_id").agg(
-            F.max("end_lsn").alias("durable_lsn"), F.count(F.lit(1)).alias("events")
-        ).write.mode("overwrite").parquet(self.path("positions", batch_id))
+        self._write_positions(changes, batch_id)
 
         # 4. context for the next micro-batch
         self._pending(frames, msgs).write.mode("overwrite").parquet(f"{self.out}/context/pending/v={batch_id}")
@@ -171,6 +169,11 @@ class FrameStreamJob:
         known = keys.where(F.col("seq") >= F.lit(lowest)) if lowest is not None else keys.limit(0)
         return behind.join(known, SESSION_KEY + ["seq"], "left_anti").withColumn("reason", F.lit("late"))
 
+    def _write_positions(self, changes: DataFrame, batch_id: int) -> None:
+        changes.groupBy("source_id").agg(
+            F.max("end_lsn").alias("durable_lsn"), F.count(F.lit(1)).alias("events")
+        ).write.mode("overwrite").parquet(self.path("positions", batch_id))
+
     def _write_changes(self, changes: DataFrame, batch_id: int) -> None:
         lines = contract_json(changes).select("source_id", "commit_lsn", "event_index", "value")
         (

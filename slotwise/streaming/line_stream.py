@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from slotwise.operators.changes import EVENT_KEY
 from slotwise.sinks.jsonl import keys_in_range
 from slotwise.sources.change_lines import EVENT_COLUMNS, parse_change_lines
-from slotwise.streaming.frame_stream import _batch_dirs
+from slotwise.streaming.frame_stream import FrameStreamJob, _batch_dirs
 
 EVENT_SCHEMA = (
     "source_id STRING, schema STRING, table STRING, operation STRING, before MAP<STRING,STRING>, "
@@ -100,21 +100,36 @@ def load_log(spark: SparkSession, log: str) -> DataFrame:
     return _batch_dirs(spark, log, LOG_SCHEMA).drop("batch_id")
 
 
-def best_effort_preview(messages_stream: DataFrame, query_name: str, sink: str = "memory"):
-    """Preview decoded change messages of a frame stream in a memory table or the console.
+class PreviewJob(FrameStreamJob):
+    """Committed change events of a frame stream in a table of their own, marked ``best_effort``.
 
-    The rows carry ``best_effort`` = true: nothing is synced, and the writer
-    returned here has no batch hook, so it can never record a durable
-    position; positions come only from :class:`~slotwise.streaming.frame_stream.FrameStreamJob`.
+    Pass it to :func:`~slotwise.streaming.frame_stream.run_frame_stream`.  It records no positions, so its folder can
+    never tell a source what is durable.
+    """
+
+    def _write_changes(self, changes: DataFrame, batch_id: int) -> None:
+        columns = [c.split()[0] for c in EVENT_SCHEMA.split(", ")]
+        changes.select(*columns, F.lit(True).alias("best_effort")).write.mode("overwrite").parquet(self.path("preview", batch_id))
+
+    def _write_positions(self, changes: DataFrame, batch_id: int) -> None:
+        pass
+
+
+def previewed_events(spark: SparkSession, out_root: str, streaming: bool = False) -> DataFrame:
+    """The events that a :class:`PreviewJob` wrote under ``out_root``, as a table or as a stream."""
+    reader = spark.readStream if streaming else spark.read
+    return reader.schema(f"{EVENT_SCHEMA}, best_effort BOOLEAN, batch_id BIGINT").parquet(f"{out_root.rstrip('/')}/preview").drop("batch_id")
+
+
+def best_effort_preview(events_stream: DataFrame, query_name: str, sink: str = "memory"):
+    """Show a stream of :func:`previewed_events` in a memory table or on the console.
+
+    This is for interactive use: the driver holds every row of a memory table.  The writer returned here has no batch
+    hook, so it can never record a durable position.
     """
     if sink not in ("memory", "console"):
         raise ValueError("a best-effort preview writes to 'memory' or 'console' only")
-    rows = messages_stream.where(F.col("kind").isin("insert", "update", "delete", "truncate")).select(
-        "source_id", "session_id", "seq", "kind", "relation_id", "wal_start",
-        F.lit(True).alias("best_effort"),
-    )
-    writer = rows.writeStream.outputMode("append").format(sink)
+    writer = events_stream.writeStream.outputMode("append").format(sink)
     if sink == "memory":
         writer = writer.queryName(query_name)
     return writer
-

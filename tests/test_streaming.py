@@ -190,3 +190,19 @@ def test_dedup_stream_keeps_every_first_delivery(spark, data_dir):
     keys = ["source_id", "lsn", "event_index"]
     assert rows(out.select(*keys).distinct()) == rows(expected.select(*keys))
     assert out.count() == expected.count()
+
+
+def test_preview_shows_committed_events_with_values_and_no_positions(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.001", "frames.parquet")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(path).write.parquet(f"{root}/inbox")
+    stream = spark.readStream.schema(FRAMES_SCHEMA).parquet(f"{root}/inbox")
+    frame_stream.run_frame_stream(stream, line_stream.PreviewJob(f"{root}/out"), f"{root}/ckpt").awaitTermination()
+    shown = line_stream.previewed_events(spark, f"{root}/out")
+    columns = ["source_id", "lsn", "event_index", "operation", F.to_json("before"), F.to_json("after")]
+    assert rows(shown.select(*columns)) == rows(build_changes(spark.read.parquet(path)).select(*columns))
+    assert shown.where("not best_effort").count() == 0
+    assert frame_stream.durable_positions(spark, f"{root}/out").count() == 0
+    events = line_stream.previewed_events(spark, f"{root}/out", streaming=True)
+    line_stream.best_effort_preview(events, "preview_shown").trigger(availableNow=True).start().awaitTermination()
+    assert spark.table("preview_shown").count() == shown.count()

@@ -6,12 +6,13 @@ Tokenizer files are looked for in the folder that the environment variable ``TOK
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import bpe, chat, decontaminate, html_text, language, quality_classifier, quality_rules, simhash, token_counts, url_rules
+from slotwise.llm import bpe, centroids, chat, decontaminate, html_text, language, passages, quality_classifier, quality_rules, simhash, token_counts, url_rules, word_runs
 
 URL_RULES = (
     url_rules.Rule(True, "org", "/"),
@@ -117,3 +118,31 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> quality_classifier.Qual
     known = labels.where((_fold("doc_id", 5) != 0) & F.col("quality").isNotNull()).select("doc_id", "quality")
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(quality_classifier.SAMPLE)
     return quality_classifier.fit(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Every document's runs of repeated words, the longest one and digests of all runs and of the text without repeats."""
+    found = word_runs.with_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"), F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document, how many lie in passages that stand elsewhere already, and a digest of the others."""
+    found = passages.without_repeated_passages(_read(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every vector, its squared distance, their sums and a digest of the cluster's centroid."""
+    found = centroids.cluster_vectors(_read(spark, root, "embeddings"))
+    digests = [(n, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for n, c in enumerate(found.centroids)]
+    sums = found.assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = sums.agg(F.sum("cluster_inertia").alias("inertia"))
+    each = spark.createDataFrame(digests, "cluster int, centroid_sha256 string").join(sums, "cluster").join(F.broadcast(total))
+    return found.assigned.join(F.broadcast(each), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

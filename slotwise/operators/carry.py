@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SHARD_WIDTH = 1 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def last_marker_before(
@@ -144,13 +145,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     branch, and a lost executor would replay the plan from the scan.  The
     table is written once (committed like any Parquet output) and read back
     columnar, so later steps read only the columns they use.  A frame that
-    is already such a table is returned as is.
+    is already such a table is returned as is.  The shuffle files that led to
+    the table are deleted as soon as it is written.
     """
     if getattr(df, "_slotwise_cut", False):
         return df
     spark = df.sparkSession
     path = f"{scratch_folder(spark)}/cut-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before) if before else spark.conf.unset(SHUFFLE_CLEANUP)
     out = spark.read.schema(df.schema).parquet(path)
     out._slotwise_cut = True
     return out

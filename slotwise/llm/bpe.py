@@ -65,11 +65,33 @@ class Codec:
         at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
         return np.where((pairs[at] == pair) & (left >= 0) & (right >= 0), results[at], NONE)
 
+    def _mergeable(self, rank: int, places: np.ndarray, word: np.ndarray, ids: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Which of the ``places`` of a rank merge next: in each word all up to the first that lets another pair go first.
+
+        Of places that overlap, as in a run of one letter, every other one merges.
+        """
+        now = np.diff(word, prepend=-1) != 0
+        several = np.flatnonzero(~now | np.append(~now[1:], False))
+        if not len(several):
+            return now
+        at, order = places[several], np.arange(len(several))
+        alone = np.append(True, after[at[:-1]] != at[1:])
+        several = several[(order - np.maximum.accumulate(np.where(alone, order, 0))) % 2 == 0]
+        at, first = places[several], now[several]
+        follower = after[after[at]]
+        touching = np.append(False, follower[:-1] == at[1:])  # the token before is one that this merge just made
+        token = np.full(len(at), rank)
+        made = self._pair_ranks(np.where(touching, rank, ids[before[at]]), token), self._pair_ranks(token, ids[follower])
+        stops = np.cumsum(sum((m >= 0) & (m <= rank) for m in made) > 0)
+        stops = np.append(0, stops[:-1])
+        now[several] = stops == stops[first][np.cumsum(first) - 1]
+        return now
+
     def replay(self, words: Sequence[bytes]) -> list[bytes]:
         """The packed tokens of every word.
 
-        A rank is applied to the first place in each word that has it, to all words at once.  Later places of a word
-        wait, because a merge may make room for one of lower rank, which then comes first.
+        A rank is applied to all its places from the left, in all words at once.  Where a merge makes room for one of
+        the same or a lower rank, the word's later places wait, because that one comes first.
         """
         if not words:
             return []
@@ -89,9 +111,9 @@ class Codec:
             places = np.array(made.pop(rank, ()), np.int32)
             if rank in index:
                 places = np.concatenate([index.pop(rank), places])
-            places = np.sort(places[rank_at[places] == rank])
-            first = np.diff(word[places], prepend=-1) != 0
-            left, waiting = places[first], places[~first]
+            places = np.unique(places[rank_at[places] == rank])
+            now = self._mergeable(rank, places, word[places], ids, after, before)
+            left, waiting = places[now], places[~now]
             right = after[left]
             follower, leader = after[right], before[left]
             ids[left], ids[right], rank_at[right] = rank, NONE, NONE

@@ -9,8 +9,9 @@ the sum over its words, and a budget question is answered from the sums and the
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import accumulate, chain
 from operator import itemgetter
 
 import numpy as np
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 
 from slotwise.llm.pretokens import Chunks, pieces
 
+#: Characters of the longest contraction in the split pattern; a prefix of a longer word is one word.
+CONTRACTION = 3
+
 
 def read_tokenizer(path: str) -> str:
     """The content of a byte-level BPE tokenizer's JSON file."""
@@ -53,7 +57,12 @@ class PrefixCounter:
             pair = bytes(map(of.__getitem__, a)), bytes(map(of.__getitem__, b))
             self.merge[pair] = self.rank[pair[0] + pair[1]] = rank
             self.parts[pair[0] + pair[1]] = pair
-        self.longest = max(map(len, self.rank))
+        #: Lengths of the tokens that end in each two bytes, longest first.
+        self.lengths: dict[bytes, list[int]] = {}
+        for token in sorted(self.rank, key=len, reverse=True):
+            sizes = self.lengths.setdefault(token[-2:], [])
+            if sizes[-1:] != [len(token)]:
+                sizes.append(len(token))
         self.apart: dict[tuple[bytes, bytes], bool] = {}
         self.table: tuple[bytes, list[int], list[bytes]] = (b"", [0], [b""])
 
@@ -89,11 +98,12 @@ class PrefixCounter:
                 break
             same += 1
         del counts[same + 1 :], last[same + 1 :]
-        apart, rank = self.apart, self.rank
+        apart, rank, lengths = self.apart, self.rank, self.lengths
         for end in range(same + 1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = word[start:end]
-                if token not in rank:
+            for size in (*lengths.get(word[max(0, end - 2) : end], ()), 1):
+                start = end - size
+                token = word[max(0, start) : end]
+                if start < 0 or token not in rank:
                     continue
                 if start:
                     pair = last[start], token
@@ -150,23 +160,35 @@ class PrefixCounter:
             at_word = at + sum(len(words[c]) for c in chunks[n][:over].tolist())
             if over < len(sums):
                 left = budget - (int(sums[over - 1]) if over else used)
-                return at_word + max(k for k, c in enumerate(self.chunk_prefixes(words[chunks[n][over]])) if c <= left)
+                return at_word + self.fitting_prefix(words[chunks[n][over]], left)
             used, at = int(sums[-1]), at_word
         return at
 
-    def chunk_prefixes(self, chunk: str) -> list[int]:
-        """Token counts of every prefix of a chunk by characters, read from the tables of its words."""
-        whole = pieces(chunk)
-        tables = [[*self.word_prefixes(w.encode("utf-8", "surrogatepass"))] for w in whole]
-        out = [0]
-        for end in range(1, len(chunk) + 1):
-            *before, cut = pieces(chunk[:end])
-            k, size = len(before), len(cut.encode("utf-8", "surrogatepass"))
-            if before == whole[:k] and whole[k].startswith(cut):
-                out.append(sum(t[-1] for t in tables[:k]) + tables[k][size])
-            else:  # the cut changes how the chunk falls into words
-                out.append(sum(self.word_prefixes(w.encode("utf-8", "surrogatepass"))[-1] for w in (*before, cut)))
-        return out
+    def fitting_prefix(self, chunk: str, budget: int) -> int:
+        """Characters of the longest prefix of a chunk that has at most ``budget`` tokens.
+
+        A cut may change how its word and the two before it fall into words, but nothing ahead of these.  So only
+        cuts near the word that goes over the budget are tried, and those inside a longer word are read from its table.
+        """
+        words = pieces(chunk)
+        start = [0, *accumulate(map(len, words))]
+        tables = [w.encode("utf-8", "surrogatepass") for w in words]
+        before = [0, *accumulate(self.word_prefixes(b)[-1] for b in tables)]
+        last = len(words) - 1
+        for n in range(min(last, bisect_right(before, budget) + 2), -1, -1):
+            size, ahead = len(words[n]), max(0, n - 2)
+            if size > CONTRACTION:
+                table = np.array(self.word_prefixes(tables[n]))
+                ends = np.flatnonzero(np.append(np.frombuffer(tables[n], np.uint8) & 0xC0, 0) != 0x80)
+                fits = np.flatnonzero(table[ends[2:]] <= budget - before[n])
+                if len(fits):
+                    return start[n] + 2 + int(fits[-1])
+                size = 1
+            for end in range(start[n] + size, start[n], -1):
+                cut = pieces(chunk[start[ahead] : end])
+                if before[ahead] + sum(self.word_prefixes(w.encode("utf-8", "surrogatepass"))[-1] for w in cut) <= budget:
+                    return end
+        return 0
 
 
 def token_counts(text: Column, tokenizer: str, budget: int) -> Column:

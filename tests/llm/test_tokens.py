@@ -24,6 +24,10 @@ def texts():
     return [None, "", " ", "a" * 3000, " " * 500, "ab" * 2000, SPECIAL * 3, " ".join(words), *words, *mixed]
 
 
+#: Made-up texts without blanks, as long lines of dashes or Chinese pages have them.
+UNBROKEN = ["a" * 200_000, "-" * 50_001, "漢字" * 50_000, "ab漢c" * 20_000, "1" * 50_000 + "x", "\n" * 50_000 + "x", "a1" * 20_000]
+
+
 @pytest.mark.parametrize("block_chars", [1, 1 << 20])
 def test_encoding_equals_the_library_and_decodes_to_the_text(spark, texts, block_chars):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
@@ -53,3 +57,16 @@ def test_counts_and_fitting_prefixes_equal_the_library(spark, texts, budget):
         fits = row.fitting_chars
         assert count(text[:fits]) <= budget
         assert fits == len(text) or text.startswith(SPECIAL, fits) or count(text[: fits + 1]) > budget
+
+
+def test_unbroken_texts_equal_the_libraries():
+    folder = os.environ["TOKENIZER_DIR"]
+    codec = bpe.Codec(bpe.read_ranks(os.path.join(folder, "byte_bpe_multi_50k.tiktoken")))
+    encoding = tiktoken.Encoding("test", pat_str=pretokens.PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    path = os.path.join(folder, "byte_bpe_50k.json")
+    counter, library = token_counts.PrefixCounter(token_counts.read_tokenizer(path)), Tokenizer.from_file(path)
+    assert [np.frombuffer(t, "<u4").tolist() for t in codec.encode(UNBROKEN)] == [encoding.encode_ordinary(t) for t in UNBROKEN]
+    for text, (total, fits) in zip(UNBROKEN, counter.measure(UNBROKEN, 1024), strict=True):
+        assert total == len(library.encode(text, add_special_tokens=False).ids)
+        sizes = [len(library.encode(text[:n], add_special_tokens=False).ids) for n in (fits, fits + 1)]
+        assert sizes[0] <= 1024 < sizes[1]

@@ -7,10 +7,10 @@ BEGIN in force before it.  Everything here is keyed by
 by the end of a session stays open there, and its redelivery in the next
 session is a transaction of its own.
 
-Scale: the "BEGIN in force" lookup uses the sharded carry of
-:mod:`slotwise.operators.carry`, so one long session is spread over many
-tasks.  Per-transaction work (event numbering, counts) is partitioned by
-transaction, whose size the configured event limit bounds.
+Scale: sessions are cut into shards of ``seq``.  Each shard looks for the
+BEGIN and COMMIT around its messages and counts its events; a small table of
+shards supplies what lies beyond its ends.  So one long session, or one bulk
+load, is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -34,43 +34,64 @@ def without_images(messages: DataFrame) -> DataFrame:
     return messages.drop(*IMAGE_COLUMNS)
 
 
+def _shard_bounds(shards: DataFrame) -> DataFrame:
+    """What the other shards of a session give to each one: events before it, and the nearest BEGIN or COMMIT around it."""
+    earlier = Window.partitionBy(*SESSION_KEY).orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*SESSION_KEY).orderBy(F.desc("_shard")).rowsBetween(Window.unboundedPreceding, -1)
+    counted = shards.withColumn("_events", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    last = F.col("_last").withField("events_before", F.col("_last.events_before") + F.col("_events"))
+    return counted.withColumn("_last", last).select(
+        *SESSION_KEY, "_shard", "_events",
+        F.last("_last", ignorenulls=True).over(earlier).alias("_carry_prev"),
+        F.last("_first", ignorenulls=True).over(later).alias("_carry_next"),
+    )
+
+
 def sequence_messages(messages: DataFrame, shard_width: int = DEFAULT_SHARD_WIDTH) -> DataFrame:
-    """Valid messages, copies counted once, each with ``prev_bound``.
+    """Valid messages, copies counted once, each placed between the BEGIN and COMMIT around it.
+
+    ``prev_bound`` is the last BEGIN or COMMIT before the message in its session, ``next_bound`` the first one after
+    it; both are structs of the message's kind, seq, positions, times and ``events_before``.  Adds ``tx_seq``, the seq
+    of the BEGIN whose transaction the message falls in (the BEGIN itself included, the COMMIT excluded), ``n_ev``, the
+    number of change events the message yields (one per row message, one per relation of a TRUNCATE), and
+    ``tx_events``, how many events its transaction has before it.
 
-    ``prev_bound`` is the last BEGIN or COMMIT before the message in its
-    session: struct(kind, seq, xid, final_lsn, msg_ts).  Adds ``tx_seq``, the
-    seq of the BEGIN whose transaction the message falls in (the BEGIN itself
-    included, the COMMIT excluded), and ``n_ev``, the number of change events
-    the message yields (one per row message, one per relation of a TRUNCATE).
+    All of it comes from shards of ``seq``, so that neither a long session nor a big transaction is one task.
     """
-    valid = messages.where(F.col("error_kind").isNull())
-    bound = F.when(
-        F.col("kind").isin("begin", "commit"),
-        F.struct(
-            F.col("kind").alias("kind"),
-            F.col("seq").alias("seq"),
-            F.col("xid").alias("xid"),
-            F.col("final_lsn").alias("final_lsn"),
-            F.col("msg_ts").alias("msg_ts"),
-        ),
-    )
-    with_bound = valid.withColumn("_bound", bound)
-    seqd = last_marker_before(
-        with_bound, SESSION_KEY, ["seq"], "_bound", "prev_bound",
-        shard_width=shard_width, dedupe_on=["seq"],
-    ).drop("_bound")
-    in_open = F.col("prev_bound.kind") == F.lit("begin")
-    tx_seq = (
-        F.when(F.col("kind") == "begin", F.col("seq"))
-        .when((F.col("kind") != "commit") & in_open, F.col("prev_bound.seq"))
-    )
     n_ev = (
         F.when(F.col("kind").isin(*ROW_KINDS), F.lit(1))
         .when(F.col("kind") == "truncate", F.size("truncate_ids"))
         .otherwise(F.lit(0))
         .cast("bigint")
     )
-    return seqd.withColumn("tx_seq", tx_seq).withColumn("n_ev", n_ev)
+    part = [*SESSION_KEY, "_shard"]
+    valid = messages.where(F.col("error_kind").isNull()).withColumns({"_shard": F.floor(F.col("seq") / shard_width), "n_ev": n_ev})
+    valid = valid.repartition(*part).dropDuplicates([*part, "seq"])
+    before = Window.partitionBy(*part).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*part).orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
+    counted = valid.withColumn("_before", F.coalesce(F.sum("n_ev").over(before), F.lit(0)))
+    bound = F.when(
+        F.col("kind").isin("begin", "commit"),
+        F.struct("kind", "seq", "xid", "final_lsn", "commit_lsn", "end_lsn", "msg_ts", "recv_ts", F.col("_before").alias("events_before")),
+    )
+    counted = counted.withColumn("_bound", bound)
+    shards = counted.groupBy(*part).agg(
+        F.sum("n_ev").alias("_n"),
+        F.max_by("_bound", F.when(F.col("_bound").isNotNull(), F.col("seq"))).alias("_last"),
+        F.min_by("_bound", F.when(F.col("_bound").isNotNull(), F.col("seq"))).alias("_first"),
+    )
+    local = counted.withColumns({"_prev": F.last("_bound", ignorenulls=True).over(before), "_next": F.last("_bound", ignorenulls=True).over(after)})
+    placed = local.join(_shard_bounds(shards), part)
+    prev = F.col("_prev").withField("events_before", F.col("_prev.events_before") + F.col("_events"))
+    placed = placed.withColumns({"prev_bound": F.coalesce(prev, "_carry_prev"), "next_bound": F.coalesce("_next", "_carry_next")})
+    in_open = (F.col("kind") != "commit") & (F.col("prev_bound.kind") == "begin")
+    tx_seq = F.when(F.col("kind") == "begin", F.col("seq")).when(in_open, F.col("prev_bound.seq"))
+    tx_events = F.when(F.col("kind") == "begin", F.lit(0)).when(
+        F.col("prev_bound.kind") == "begin", F.col("_before") + F.col("_events") - F.col("prev_bound.events_before")
+    )
+    return placed.withColumns({"tx_seq": tx_seq, "tx_events": tx_events.cast("bigint")}).drop(
+        "_shard", "_before", "_bound", "_prev", "_next", "_events", "_carry_prev", "_carry_next"
+    )
 
 
 def committed_transactions(seq_msgs: DataFrame) -> DataFrame:
@@ -117,21 +138,16 @@ def committed_events(seq_msgs: DataFrame) -> DataFrame:
     at the frame's position.  ``event_index`` numbers the events of a
     transaction from 0 in message order across kinds.
     """
+    commit = F.col("next_bound")
     rows = seq_msgs.where(
-        F.col("kind").isin("insert", "update", "delete", "truncate") & F.col("tx_seq").isNotNull()
-    ).drop("xid", "final_lsn", "commit_lsn", "end_lsn", "msg_ts", "commit_flags", "prev_bound")
-    txs = committed_transactions(seq_msgs).withColumnRenamed("begin_seq", "tx_seq")
-    joined = rows.join(txs.drop("begin_ts"), on=SESSION_KEY + ["tx_seq"], how="inner")
-    exploded = joined.select(
-        "*",
-        F.posexplode_outer(
-            F.when(F.col("kind") == "truncate", F.col("truncate_ids")).otherwise(
-                F.array(F.col("relation_id"))
-            )
-        ).alias("rel_pos", "event_relation_id"),
-    ).where(F.col("event_relation_id").isNotNull())
-    w = Window.partitionBy(*SESSION_KEY, "tx_seq").orderBy("seq", "rel_pos")
-    return exploded.withColumn("event_index", (F.row_number().over(w) - 1).cast("bigint"))
+        F.col("kind").isin(*ROW_KINDS, "truncate") & F.col("tx_seq").isNotNull() & (commit["kind"] == "commit")
+    ).withColumns({
+        "xid": F.col("prev_bound.xid"), "final_lsn": F.col("prev_bound.final_lsn"), "commit_seq": commit["seq"],
+        "commit_lsn": commit["commit_lsn"], "end_lsn": commit["end_lsn"], "commit_ts": commit["msg_ts"], "commit_recv_ts": commit["recv_ts"],
+    })
+    relations = F.when(F.col("kind") == "truncate", F.col("truncate_ids")).otherwise(F.array("relation_id"))
+    events = rows.select("*", F.posexplode(relations).alias("rel_pos", "event_relation_id"))
+    return events.withColumn("event_index", F.col("tx_events") + F.col("rel_pos")).drop("prev_bound", "next_bound", "tx_events", "msg_ts", "commit_flags")
 
 
 def open_transactions(seq_msgs: DataFrame) -> DataFrame:
@@ -202,18 +218,11 @@ def buffer_gauge(seq_msgs: DataFrame) -> DataFrame:
     """Changes buffered for the open transaction after each message.
 
     0 after BEGIN and COMMIT and outside transactions; a row message adds 1
-    and a TRUNCATE one per relation while a transaction is open.  The running
-    sum is partitioned by transaction; messages outside one are their own
-    partition.
+    and a TRUNCATE one per relation while a transaction is open.
     """
-    part = F.coalesce(F.col("tx_seq"), F.col("seq"))
-    w = Window.partitionBy(*SESSION_KEY, part).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    buffered = F.when(
-        F.col("tx_seq").isNull() | F.col("kind").isin("begin", "commit"), F.lit(0)
-    ).otherwise(F.sum("n_ev").over(w)).cast("bigint")
-    return seq_msgs.select(
-        "source_id", "session_id", "seq", "recv_ts", buffered.alias("buffered")
-    )
+    open_row = F.col("tx_seq").isNotNull() & (F.col("kind") != "begin")
+    buffered = F.when(open_row, F.col("tx_events") + F.col("n_ev")).otherwise(F.lit(0)).cast("bigint")
+    return seq_msgs.select("source_id", "session_id", "seq", "recv_ts", buffered.alias("buffered"))
 
 
 def transaction_invariants(seq_msgs: DataFrame, shard_width: int = DEFAULT_SHARD_WIDTH) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.operators import apply, changes, decode, profile, relations, transactions
+from slotwise.operators import apply, changes, decode, enrich, profile, relations, strict, transactions
 from slotwise.plans.common import (
     frame_changes,
     frame_changes_dedup,
@@ -60,6 +60,27 @@ def build_changes(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return written_by(changes.build_changes(None, messages=msgs), f"{out}/changes", ["source_id"])
 
 
+def halt_on_error(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per session its first fatal message, and the transactions and events delivered before it.
+
+    Writes the delivered events to ``out``, a new folder in the shared scratch folder unless given, a folder per source.
+    """
+    limits = table(spark, root, "capture_sources").select("source_id", "max_events")
+    sessions, delivered = strict.delivered_changes(messages(spark, root), limits)
+    written_by(delivered, out or shared_work_dir(spark, "delivered"), ["source_id"])
+    return sessions
+
+
+def account_at_invoice(spark: SparkSession, root: str) -> DataFrame:
+    """Every insert and update of an invoice with its account as it stood at that moment."""
+    return enrich.rows_at_reference(
+        frame_changes_dedup(spark, root), ("billing", "invoices"), "account_id", ("public", "accounts")
+    ).select(
+        "source_id", "lsn", "event_index", F.col("row_id").alias("invoice_id"),
+        F.col("reference").alias("account_id"), F.col("referenced").alias("account"),
+    )
+
+
 def replicate_current_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Frames to the current row set of every captured table.
 

@@ -224,9 +224,52 @@ def build_changes(frames: list[dict]) -> dict:
     return {"changes": changes, "open": opens, "order_errors": order_errors}
 
 
-def apply_events(events: list[dict]) -> dict:
+def first_faults(frames: list[dict], limits: dict) -> dict:
+    """{(source, session): (fatal seq, error kind, committed transactions, their events, highest end position)}."""
+    sessions = defaultdict(dict)
+    for f in frames:
+        sessions[(f["source_id"], f["session_id"])][f["seq"]] = f
+    out = {}
+    for key, by_seq in sessions.items():
+        most, rels, count, done, fault = limits.get(key[0]) or 100_000, {}, None, [], (None, None)
+        for seq in sorted(by_seq):
+            m = decode(bytes(by_seq[seq]["payload"]))
+            kind = m["error_kind"] or None
+            if kind:
+                pass
+            elif m["kind"] == "relation":
+                rels[m["rel"]] = m
+            elif m["kind"] == "begin":
+                count = 0
+            elif count is None:
+                kind = "decode"
+            elif m["kind"] == "commit":
+                done.append((count, m["end_lsn"]))
+                count = None
+            else:
+                for rel in m["ids"] if m["kind"] == "truncate" else [m["rel"]]:
+                    images = [] if m["kind"] == "truncate" else [i for i in (m["old"], m["new"]) if i is not None]
+                    whole = [m["new"]] if m["kind"] == "insert" else [m["old"]] if m.get("old_kind") == "O" else []
+                    if count >= most:
+                        kind = "transaction_too_large"
+                    elif rel not in rels:
+                        kind = "unknown_relation"
+                    elif any(len(i) != len(rels[rel]["columns"]) for i in images) or any(tag == "u" for i in whole for tag, _ in i):
+                        kind = "decode"
+                    if kind:
+                        break
+                    count += 1
+            if kind:
+                fault = (seq, kind)
+                break
+        out[key] = (*fault, len(done), sum(n for n, _ in done), max((e for _, e in done), default=None))
+    return out
+
+
+def apply_events(events: list[dict], after_each=lambda event, state, row: None) -> dict:
     """Replay deduplicated events in (commit_lsn, event_index) order per source.
 
+    ``after_each`` is called with each insert or update, the state after it and the row's whole image.
     Returns the current state {(source, schema, table, id): (row, commit_lsn, event_index)}
     and the filled images {(source, lsn, event_index): (filled_after, carried_missing)}.
     """
@@ -260,4 +303,5 @@ def apply_events(events: list[dict]) -> dict:
                 missing.append(c)
         state[key] = (row, *order)
         filled[(src, ev["lsn"], ev["event_index"])] = (row, missing)
+        after_each(ev, state, row)
     return {"state": state, "filled": filled}

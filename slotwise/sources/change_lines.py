@@ -10,11 +10,12 @@ fatal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotwise.functions.scalars import lsn_parse
+from slotwise.operators.carry import cut_lineage
 
 CONTRACT_KEYS = [
     "schema", "table", "operation", "before", "before_kind", "after", "unchanged_columns",
@@ -95,23 +96,27 @@ def ingest_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_change_files(spark: SparkSession, path: str, source_id: str | None = None) -> DataFrame:
-    """JSON Lines files under ``path`` -> (source_id, file_name, line_no, line).
+def read_change_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Lines of the JSON Lines files in ``path``, as a table or as a stream of files as they land.
 
-    ``line_no`` is the 1-based position of the line in its file.  The source
-    id is the folder name above the file unless given.
+    Files lie in folders named ``source_id=<source>/file_name=<name>``.  ``path_of_file`` and ``block`` say from which
+    part of which file a line is; :func:`number_lines` needs them.
     """
-    raw = spark.read.text(path, wholetext=False).select(
-        F.input_file_name().alias("file_name"), F.col("value").alias("line")
-    )
-    return _number_lines(raw, source_id)
+    reader = spark.readStream if streaming else spark.read
+    lines = reader.schema("value STRING, source_id STRING, file_name STRING").text(path)
+    return lines.select("source_id", "file_name", F.col("_metadata.file_path").alias("path_of_file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
 
 
-def _number_lines(raw: DataFrame, source_id: str | None) -> DataFrame:
-    from pyspark.sql import Window
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Lines of :func:`read_change_files` with ``line_no``, their place in the file from 1 on.
 
-    src = F.lit(source_id) if source_id else F.regexp_extract("file_name", r"([^/]+)/[^/]+$", 1)
-    w = Window.partitionBy("file_name").orderBy(F.monotonically_increasing_id())
-    return raw.select(
-        src.alias("source_id"), "file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "line"
-    )
+    Rows must still be in the order in which they were read.  Only a row per block of a file is sorted, so a large
+    file stays spread over its tasks.  In a stream this works on the table of one micro-batch.
+    """
+    placed = cut_lineage(lines.withColumn("_n", F.monotonically_increasing_id()))
+    file = ["path_of_file"]
+    earlier = Window.partitionBy(*file).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy(*file, "block").agg(F.min("_n").alias("_first"), F.count("*").alias("_size"))
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+    numbered = placed.join(blocks, [*file, "block"]).withColumn("line_no", F.col("_before") + F.col("_n") - F.col("_first") + 1)
+    return numbered.select("source_id", "file_name", "line_no", "line")

@@ -16,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slotwise.operators.carry import cut_lineage
 from slotwise.operators.changes import EVENT_KEY
 from slotwise.sinks.jsonl import keys_in_range
-from slotwise.sources.change_lines import EVENT_COLUMNS, parse_change_lines
+from slotwise.sources.change_lines import EVENT_COLUMNS, number_lines, parse_change_lines
 from slotwise.streaming.frame_stream import FrameStreamJob, _batch_dirs
+from slotwise.streaming.mergeable_state import MergeableState
 
 EVENT_SCHEMA = (
     "source_id STRING, schema STRING, table STRING, operation STRING, before MAP<STRING,STRING>, "
@@ -100,6 +102,36 @@ def load_log(spark: SparkSession, log: str) -> DataFrame:
     return _batch_dirs(spark, log, LOG_SCHEMA).drop("batch_id")
 
 
+class FollowFiles:
+    """Micro-batch hook that turns change files, as they land, into the current rows of every captured table.
+
+    Below ``out``: ``rejected`` lists lines that are no change events, with file and line number, ``state`` holds the
+    facts from which :meth:`publish` makes the current rows.  Files may land in any order, late, or more than once.
+    """
+
+    def __init__(self, out: str):
+        self.out = out.rstrip("/")
+        self.state = MergeableState(f"{self.out}/state")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        lines = cut_lineage(number_lines(batch))
+        parsed = cut_lineage(parse_change_lines(lines))
+        place = ["source_id", "file_name", "line_no"]
+        bad = parsed.where("not parsed").select(*place)
+        lines.join(bad, place).write.mode("overwrite").parquet(f"{self.out}/rejected/batch_id={batch_id}")
+        self.state.add(parsed.where("parsed"), batch_id)
+
+    def rejected(self, spark: SparkSession) -> DataFrame:
+        """Lines left out so far: source_id, file_name, line_no and line."""
+        return _batch_dirs(spark, f"{self.out}/rejected", "source_id STRING, file_name STRING, line_no BIGINT, line STRING").drop("batch_id")
+
+    def publish(self, spark: SparkSession, path: str) -> DataFrame:
+        """Write the current rows as a table at ``path`` and read it back."""
+        rows = self.state.rows(spark)
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+
 class PreviewJob(FrameStreamJob):
     """Committed change events of a frame stream in a table of their own, marked ``best_effort``.
 

@@ -302,9 +302,9 @@ def key_move_chains(moves: DataFrame, current: DataFrame) -> DataFrame:
 
     ``moves``: rows with (source_id, table, row_id, moved_from, commit_lsn,
     event_index), one per key-moving update.  Walking back from a key, the
-    move that created it is the latest move into it before the point
-    reached; the walk stops at a key with no earlier incoming move, or at a
-    key seen before on the walk (a reused key), which becomes the origin.
+    move that created it is the latest move into it; the walk stops at a key
+    with no incoming move, or at a key seen before on the walk (a reused
+    key), which becomes the origin.
     Each round is one join; rounds repeat until no walk advances.
     """
     edges = moves.select(
@@ -314,7 +314,6 @@ def key_move_chains(moves: DataFrame, current: DataFrame) -> DataFrame:
     state = current.select(
         "source_id", "table", "row_id",
         F.col("row_id").alias("_at"),
-        F.struct(F.lit(2**62).cast("bigint").alias("commit_lsn"), F.lit(0).cast("bigint").alias("event_index")).alias("_bound"),
         F.lit(0).cast("bigint").alias("hops"),
         F.array(F.col("row_id")).alias("_seen"),
         F.lit(False).alias("_done"),
@@ -324,17 +323,16 @@ def key_move_chains(moves: DataFrame, current: DataFrame) -> DataFrame:
         step = active.join(
             edges,
             (F.col("source_id") == F.col("_es")) & (F.col("table") == F.col("_et"))
-            & (F.col("_at") == F.col("_dst")) & (F.col("_eo") < F.col("_bound")),
+            & (F.col("_at") == F.col("_dst")),
             "left",
         ).drop("_es", "_et")
-        best = step.groupBy("source_id", "table", "row_id", "_at", "_bound", "hops", "_seen").agg(
+        best = step.groupBy("source_id", "table", "row_id", "_at", "hops", "_seen").agg(
             F.max_by(F.struct("_src", "_eo"), F.col("_eo")).alias("_e")
         )
         cycle = F.array_contains(F.col("_seen"), F.col("_e._src"))
         advanced = best.select(
             "source_id", "table", "row_id",
             F.when(F.col("_e").isNull(), F.col("_at")).otherwise(F.col("_e._src")).alias("_at"),
-            F.when(F.col("_e").isNull(), F.col("_bound")).otherwise(F.col("_e._eo")).alias("_bound"),
             F.when(F.col("_e").isNull(), F.col("hops")).otherwise(F.col("hops") + 1).alias("hops"),
             F.when(F.col("_e").isNull(), F.col("_seen")).otherwise(F.array_append("_seen", F.col("_e._src"))).alias("_seen"),
             (F.col("_e").isNull() | F.coalesce(cycle, F.lit(False))).alias("_done"),

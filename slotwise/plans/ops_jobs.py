@@ -210,11 +210,11 @@ WITH a AS (
     FROM a WINDOW w AS (PARTITION BY slot_name ORDER BY attempt_ts, attempt_id)
 ), c AS (
     SELECT *, CASE WHEN outcome = 'busy' AND prev_outcome = 'busy'
-                   THEN floor((epoch_us(attempt_ts) - epoch_us(prev_ts)) / 1000)::BIGINT ELSE 0 END AS add_ms
+                   THEN epoch_us(attempt_ts) - epoch_us(prev_ts) ELSE 0 END AS add_us
     FROM b
 ), d AS (
-    SELECT c.*, sum(add_ms) OVER (PARTITION BY slot_name, life ORDER BY attempt_ts, attempt_id
-                                  ROWS UNBOUNDED PRECEDING)::BIGINT AS busy_total_ms,
+    SELECT c.*, (sum(add_us) OVER (PARTITION BY slot_name, life ORDER BY attempt_ts, attempt_id
+                                   ROWS UNBOUNDED PRECEDING) // 1000)::BIGINT AS busy_total_ms,
            coalesce(s.busy_budget_ms, 30000) AS budget_ms
     FROM c LEFT JOIN capture_sources s USING (slot_name)
 )

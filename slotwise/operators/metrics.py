@@ -75,6 +75,25 @@ def counters(
     )
 
 
+def tick_counts(frames: DataFrame, commits: DataFrame) -> DataFrame:
+    """What distinct frames and committed transactions add to the tick after them, per source.
+
+    ``commits`` has source_id, ``commit_recv_ts`` and ``n_events`` of each committed transaction.  ``first_us`` and
+    ``last_us`` are the receive times of the first and last of the frames.  Counts of disjoint frames add up.
+    """
+    received = frames.select(
+        "source_id", _tick_after(F.col("recv_ts")).alias("tick_us"), F.length("payload").cast("bigint").alias("bytes"), "wal_end",
+        F.unix_micros("recv_ts").alias("us"), F.lit(0).cast("bigint").alias("events"), F.lit(0).cast("bigint").alias("transactions"),
+    )
+    done = commits.select(
+        "source_id", _tick_after(F.col("commit_recv_ts")).alias("tick_us"), F.col("n_events").alias("events"), F.lit(1).cast("bigint").alias("transactions")
+    )
+    return received.unionByName(done, allowMissingColumns=True).groupBy("source_id", "tick_us").agg(
+        *(F.sum(c).cast("bigint").alias(c) for c in ("bytes", "events", "transactions")), F.max("wal_end").alias("wal_end"),
+        F.min("us").alias("first_us"), F.max("us").alias("last_us"),
+    )
+
+
 def metrics_report(frames: DataFrame, spans: DataFrame) -> DataFrame:
     """Cumulative counters per source at every ten-second tick, empty intervals included.
 
@@ -82,21 +101,22 @@ def metrics_report(frames: DataFrame, spans: DataFrame) -> DataFrame:
     closing COMMIT); only committed ones count, at their COMMIT's receive time.
     """
     distinct_frames = frames.dropDuplicates(["source_id", "session_id", "seq"])
-    per_tick_frames = distinct_frames.groupBy("source_id", _tick_after(F.col("recv_ts")).alias("_tick_us")).agg(
-        F.sum(F.length("payload")).cast("bigint").alias("_bytes"),
-        F.max("wal_end").alias("_wal_end"),
-    )
-    committed = spans.where(F.col("commit_seq").isNotNull())
-    per_tick_tx = committed.groupBy("source_id", _tick_after(F.col("commit_recv_ts")).alias("_tick_us")).agg(
-        F.sum("n_events").cast("bigint").alias("_events"),
-        F.count(F.lit(1)).alias("_tx"),
-    )
-    bounds = distinct_frames.groupBy("source_id").agg(
-        _tick_at_or_after(F.unix_micros(F.min("recv_ts"))).alias("_first"),
-        _tick_at_or_after(F.unix_micros(F.max("recv_ts"))).alias("_last"),
+    return report_of_counts(tick_counts(distinct_frames, spans.where(F.col("commit_seq").isNotNull())))
+
+
+def report_of_counts(counts: DataFrame, until: Column | None = None) -> DataFrame:
+    """The report that :func:`tick_counts` add up to.
+
+    It ends at each source's last frame, or at the timestamp ``until`` where that is later, so that silent sources are
+    reported as well.
+    """
+    last = F.max("last_us") if until is None else F.greatest(F.max("last_us"), F.unix_micros(until))
+    bounds = counts.groupBy("source_id").agg(_tick_at_or_after(F.min("first_us")).alias("_first"), _tick_at_or_after(last).alias("_last"))
+    contrib = counts.select(
+        "source_id", F.col("tick_us").alias("_tick_us"), F.col("bytes").alias("_bytes"), F.col("wal_end").alias("_wal_end"),
+        F.col("events").alias("_events"), F.col("transactions").alias("_tx"),
     )
     grid = tick_grid(bounds, "source_id", "_first", "_last")
-    contrib = per_tick_frames.join(per_tick_tx, ["source_id", "_tick_us"], "full")
     # Contributions falling before the first tick fold into it; none fall after the last.
     lined = grid.join(contrib, ["source_id", "_tick_us"], "full").join(bounds, "source_id")
     lined = lined.withColumn("_tick_us", F.greatest("_tick_us", "_first")).where(

@@ -33,13 +33,14 @@ transaction, with the sharded carry spreading a long session over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from slotwise.operators.carry import cut_lineage
 from slotwise.operators.changes import named_events, shape_changes
 from slotwise.operators.decode import decode_frames, frame_errors
+from slotwise.operators.metrics import report_of_counts, tick_counts
 from slotwise.operators.profile import transaction_summary
 from slotwise.operators.relations import relation_history
 from slotwise.operators.transactions import committed_transactions, sequence_messages, without_images
@@ -53,6 +54,7 @@ SEEN_SCHEMA = "source_id STRING, session_id BIGINT, max_seq BIGINT"
 PROCESSED_SCHEMA = "source_id STRING, session_id BIGINT, seq BIGINT"
 POSITIONS_SCHEMA = "source_id STRING, durable_lsn BIGINT, events BIGINT"
 STATS_SCHEMA = "source_id STRING, events BIGINT, transactions BIGINT, bytes BIGINT, last_received BIGINT"
+TICKS_SCHEMA = "source_id STRING, tick_us BIGINT, bytes BIGINT, events BIGINT, transactions BIGINT, wal_end BIGINT, first_us BIGINT, last_us BIGINT"
 SUMMARY_SCHEMA = (
     "source_id STRING, commit_lsn BIGINT, transaction_id BIGINT, end_lsn BIGINT, commit_timestamp TIMESTAMP, "
     "n_events BIGINT, n_insert BIGINT, n_update BIGINT, n_delete BIGINT, n_truncate BIGINT, tables ARRAY<STRING>"
@@ -82,14 +84,15 @@ class FrameStreamJob:
     ``out_root`` is a folder every executor can reach (under the cluster's
     checkpoint folder).  Outputs below it: ``changes`` (JSON Lines per batch
     and source), ``positions``, ``errors``, ``rejected`` and, when enabled, ``summary``,
-    ``stats`` and ``state``.
+    ``stats``, ``ticks`` with ``report``, and ``state``.
     """
 
-    def __init__(self, out_root: str, summary: bool = False, stats: bool = False, state: bool = False):
+    def __init__(self, out_root: str, summary: bool = False, stats: bool = False, state: bool = False, report: bool = False):
         self.out = out_root.rstrip("/")
         self.summary = summary
         self.stats = stats
         self.state = state
+        self.report = report
 
     # Paths -----------------------------------------------------------------
     def path(self, name: str, batch_id: int | None = None) -> str:
@@ -138,6 +141,8 @@ class FrameStreamJob:
             new_tx.write.mode("overwrite").parquet(self.path("summary", batch_id))
         if self.stats:
             self._stats(fresh, changes, commits).write.mode("overwrite").parquet(self.path("stats", batch_id))
+        if self.report:
+            self._report(fresh, seq_msgs, batch_id)
         if self.state:
             rows, truncs = apply_to_state(
                 self.carried(spark, "state_rows", STATE_SCHEMA, batch_id),
@@ -169,6 +174,24 @@ class FrameStreamJob:
         known = keys.where(F.col("seq") >= F.lit(lowest)) if lowest is not None else keys.limit(0)
         return behind.join(known, SESSION_KEY + ["seq"], "left_anti").withColumn("reason", F.lit("late"))
 
+    def _report(self, fresh: DataFrame, seq_msgs: DataFrame, batch_id: int) -> None:
+        """Count the batch by tick, then report every tick that it changes or reaches, for silent sources too.
+
+        Frames received earlier than others that were counted already correct the ticks after them.
+        """
+        spark = fresh.sparkSession
+        closed = seq_msgs.where((F.col("kind") == "commit") & (F.col("prev_bound.kind") == "begin"))
+        commits = closed.select("source_id", F.col("recv_ts").alias("commit_recv_ts"), F.col("tx_events").alias("n_events"))
+        counts = cut_lineage(tick_counts(fresh, commits))
+        counts.write.mode("overwrite").parquet(self.path("ticks", batch_id))
+        earlier = _batch_dirs(spark, self.path("ticks"), TICKS_SCHEMA, before=batch_id).drop("batch_id")
+        reported, now = (c.agg(F.timestamp_micros(F.max("last_us"))).first()[0] for c in (earlier, counts))
+        newest = max((t for t in (reported, now) if t), default=None)
+        report = report_of_counts(earlier.unionByName(counts), F.lit(newest).cast("timestamp"))
+        touched = counts.groupBy("source_id").agg(F.timestamp_micros(F.min(F.least("tick_us", "first_us"))).alias("_from"))
+        changed = F.col("tick") >= F.coalesce(F.col("_from"), F.lit(reported).cast("timestamp"), F.col("tick"))
+        report.join(touched, "source_id", "left").where(changed).drop("_from").write.mode("overwrite").parquet(self.path("report", batch_id))
+
     def _write_positions(self, changes: DataFrame, batch_id: int) -> None:
         changes.groupBy("source_id").agg(
             F.max("end_lsn").alias("durable_lsn"), F.count(F.lit(1)).alias("events")
@@ -275,6 +298,15 @@ def stream_counters(spark: SparkSession, out_root: str) -> DataFrame:
     )
 
 
+def stream_report(spark: SparkSession, out_root: str, until: Column | None = None) -> DataFrame:
+    """The report over all micro-batches, every tick as last corrected.
+
+    It ends at each source's last frame.  With ``until``, such as ``current_timestamp()``, sources that have been
+    silent since are reported up to that moment; this needs no new frames.
+    """
+    return report_of_counts(_batch_dirs(spark, f"{out_root.rstrip('/')}/ticks", TICKS_SCHEMA), until)
+
+
 def stream_errors(spark: SparkSession, out_root: str) -> DataFrame:
     """Malformed frames quarantined by the stream."""
     path = f"{out_root.rstrip('/')}/errors"

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from model import decode
 from slotwise.operators import apply, profile
 from slotwise.operators.changes import build_changes, dedup_events
-from slotwise.operators.metrics import counters
+from slotwise.operators.metrics import counters, metrics_report
 from slotwise.operators.decode import decode_frames
-from slotwise.operators.transactions import sequence_messages
+from slotwise.operators.transactions import sequence_messages, transaction_spans
 from slotwise.operators.replay import dedup_changes
 from slotwise.sources.change_lines import ingest_change_lines, ingest_report
 from slotwise.sources.tables import CHANGE_LINES_SCHEMA, FRAMES_SCHEMA
@@ -41,7 +44,7 @@ def streamed(spark, frames):
         .withColumn("_n", F.max("_r").over(Window.partitionBy("source_id", "session_id")))
         .withColumn("arrival", F.floor((F.col("_r") - 1) * ARRIVALS / F.col("_n")))
     )
-    job = frame_stream.FrameStreamJob(f"{root}/out", summary=True, stats=True, state=True)
+    job = frame_stream.FrameStreamJob(f"{root}/out", summary=True, stats=True, state=True, report=True)
     cols = [f.name for f in FRAMES_SCHEMA.fields]
     for k in range(ARRIVALS):
         staged.where(F.col("arrival") == k).select(*cols).write.mode("append").parquet(f"{root}/inbox")
@@ -71,6 +74,53 @@ def test_written_lines_cover_every_change(spark, streamed, batch_changes):
     assert written.count() == batch_changes.count()
 
 
+def plain_report(frames):
+    """{(source, tick in seconds): counters before it}, from distinct frames walked session by session."""
+    facts, open_events = defaultdict(list), {}
+    distinct = {(f.source_id, f.session_id, f.seq): f for f in frames}
+    for (source, session, _), f in sorted(distinct.items()):
+        message, at = decode(bytes(f.payload)), f.recv_ts.replace(tzinfo=dt.timezone.utc).timestamp()
+        kind, done = message.get("kind"), None
+        if kind == "begin":
+            open_events[source, session] = 0
+        elif kind == "commit":
+            done = open_events.pop((source, session), None)
+        elif (source, session) in open_events:
+            open_events[source, session] += {"truncate": len(message.get("ids", ())), "relation": 0, None: 0}.get(kind, 1)
+        facts[source].append((at, done or 0, done is not None, len(f.payload), f.wal_end))
+    out = {}
+    for source, seen in facts.items():
+        seen.sort()
+        total, last, n = [0, 0, 0], None, 0
+        for tick in range(-int(-seen[0][0] // 10) * 10, -int(-seen[-1][0] // 10) * 10 + 1, 10):
+            while n < len(seen) and seen[n][0] < tick:
+                total = [a + b for a, b in zip(total, seen[n][1:4], strict=True)]
+                last, n = max(last or 0, seen[n][4]), n + 1
+            out[source, tick] = (*total, last)
+    return out
+
+
+def reported(frame):
+    """The report at every tenth minute; its counters add up all ticks before."""
+    frame = frame.where("unix_seconds(tick) % 600 = 0")
+    return {(r.source_id, int(r.tick.replace(tzinfo=dt.timezone.utc).timestamp())): (r.cum_events, r.cum_transactions, r.cum_bytes, r.last_received) for r in frame.collect()}
+
+
+def test_reports_equal_a_plain_count_and_go_on_while_a_source_is_silent(spark, streamed, frames):
+    root, _, _ = streamed
+    every = plain_report(frames.collect())
+    want = {key: row for key, row in every.items() if key[1] % 600 == 0}
+    assert frame_stream.stream_report(spark, f"{root}/out").count() == len(every)
+    assert reported(metrics_report(frames, transaction_spans(sequence_messages(decode_frames(frames))))) == want
+    assert reported(frame_stream.stream_report(spark, f"{root}/out")) == want
+    written = spark.read.parquet(f"{root}/out/report")
+    newest = written.groupBy("source_id", "tick").agg(F.max_by(F.struct("cum_events", "cum_transactions", "cum_bytes", "last_received"), "batch_id").alias("r"))
+    told = reported(newest.select("source_id", "tick", "r.*"))
+    assert {key: told[key] for key in want} == want
+    end = max(tick for _, tick in want)
+    assert {source for source, tick in told if tick == end} == {source for source, _ in want}
+
+
 def test_summary_and_counters_equal_batch(spark, streamed, frames, batch_changes):
     root, _, _ = streamed
     cols = ["source_id", "commit_lsn", "transaction_id", "end_lsn", "n_events", "n_insert", "n_update",

@@ -96,6 +96,17 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> DataFrame:
+    """``id``, ``fingerprint`` and ``component_id`` of every document, and ``root``, a fingerprint that names its group."""
+    marked = cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle).alias("fingerprint")))
+    prints = cut_lineage(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
+    roots = connected_components(close_fingerprints(prints, max_bits)).withColumnRenamed("vertex", "fingerprint")
+    rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = cut_lineage(rooted.join(firsts, "root").select("fingerprint", "component_id", "root"))
+    return marked.join(named, "fingerprint")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 2
 ) -> DataFrame:
@@ -106,13 +117,8 @@ def near_duplicates(
     like any other.  Repeated rows are returned as often as they came; a null id never names a component.  Other
     columns of ``docs`` are not read.  An empty table gives no rows.
     """
-    marked = cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle).alias("fingerprint")))
-    prints = cut_lineage(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    roots = connected_components(close_fingerprints(prints, max_bits)).withColumnRenamed("vertex", "fingerprint")
-    rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = cut_lineage(rooted.join(firsts, "root").select("fingerprint", "component_id"))
-    return marked.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    found = _grouped(docs, id_col, text_col, shingle, max_bits)
+    return found.select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -120,8 +126,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs`` whose id names their component of :func:`near_duplicates`: one per group.
 
-    Of rows repeating the kept id one stays.  Rows without an id stay, as nothing could name them.
+    Texts that share an id but are no near copies all stay.  Rows without an id stay, as nothing could name them.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    kept = found.where(F.col(id_col) == F.col("component_id")).select(id_col)
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns).union(docs.where(F.col(id_col).isNull()))
+    found = _grouped(docs, id_col, text_col, shingle, max_bits)
+    kept = found.where("id = component_id").groupBy("root").agg(F.min("id").alias("id"), F.min("fingerprint").alias("kept_print"))
+    # Only where an id has several fingerprints must its texts be told apart once more.
+    shared = found.where("id is not null").groupBy("id").agg((F.min("fingerprint") != F.max("fingerprint")).alias("shared"))
+    kept = kept.join(shared, "id").select(F.col("id").alias("kept_id"), F.when(F.col("shared"), F.col("kept_print")).alias("kept_print"))
+    rows = docs.select(F.struct("*").alias("doc")).join(kept, F.col(f"doc.{id_col}") == F.col("kept_id"))
+    rows = rows.withColumn("print", fingerprints(F.when(F.col("kept_print").isNotNull(), F.col(f"doc.{text_col}")), shingle))
+    rows = rows.where("kept_print is null or print = kept_print").dropDuplicates(["kept_id", "kept_print"])
+    return rows.select("doc.*").union(docs.where(F.col(id_col).isNull()))

@@ -101,3 +101,13 @@ def test_one_document_of_each_group_stays(spark, texts):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(roots)
     assert kept.where("doc_id is null").count() == 1
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_with_one_id_all_stay(spark):
+    """Made-up texts: two under one id are near copies of each other, a third is not, a fourth copies another document."""
+    rnd = random.Random(9)
+    first, second, third = (" ".join(rnd.choices("abcdefghijklmnop", k=300)) for _ in range(3))
+    rows = [(5, first), (5, first), (5, second), (5, third), (2, third), (7, second), (8, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(tuple, simhash.drop_near_duplicates(docs).collect()), key=str)
+    assert [r for r in kept if r[0] != 8] == sorted([(2, third), (5, first), (5, second)], key=str) and len(kept) == 4

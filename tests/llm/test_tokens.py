@@ -66,7 +66,7 @@ def test_unbroken_texts_equal_the_libraries():
     path = os.path.join(folder, "byte_bpe_50k.json")
     counter, library = token_counts.PrefixCounter(token_counts.read_tokenizer(path)), Tokenizer.from_file(path)
     assert [np.frombuffer(t, "<u4").tolist() for t in codec.encode(UNBROKEN)] == [encoding.encode_ordinary(t) for t in UNBROKEN]
-    for text, (total, fits) in zip(UNBROKEN, counter.measure(UNBROKEN, 1024), strict=True):
+    for text, (total, fits) in zip(UNBROKEN, counter.measure(UNBROKEN, 100), strict=True):
         assert total == len(library.encode(text, add_special_tokens=False).ids)
         sizes = [len(library.encode(text[:n], add_special_tokens=False).ids) for n in (fits, fits + 1)]
-        assert sizes[0] <= 1024 < sizes[1]
+        assert sizes[0] <= 100 < sizes[1]

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from slotwise.operators.carry import cut_lineage
 
-#: Bytes of benchmark text searched for in one pass, which bounds what is broadcast.  More items take more passes.
-PASS_BYTES = 32 << 20
+#: Bytes of benchmark text searched for in one pass.  Its tables take about 110 times as much in each Python worker, so
+#: this bounds memory, and what is broadcast; more items take more passes.
+PASS_BYTES = 4 << 20
 
 #: Words are digits, a-z and characters beyond ASCII; A-Z are lower-cased and all other ASCII characters separate.
 _WORD_BYTES = bytes(b if chr(b).isdigit() or b > 127 or chr(b).islower() else ord(chr(b).lower()) if chr(b).isupper() else 32 for b in range(256))
@@ -30,18 +31,18 @@ def words(text: str | None) -> list[bytes]:
 class _SameLength:
     """Shift table and suffix buckets of patterns of one length."""
 
-    def __init__(self, patterns: dict[tuple[bytes, ...], set[str]], length: int):
+    def __init__(self, patterns: dict[tuple[bytes, ...], set[str | None]], length: int):
         self.length, self.block = length, min(2, length)
         self.jump = length - self.block + 1
         self.shift: dict[tuple[bytes, ...], int] = {}
-        self.buckets: dict[tuple[bytes, ...], dict[tuple[bytes, ...], set[str]]] = defaultdict(dict)
+        self.buckets: dict[tuple[bytes, ...], dict[tuple[bytes, ...], set[str | None]]] = defaultdict(dict)
         for pattern, items in patterns.items():
             for end in range(self.block, length + 1):
                 part = pattern[end - self.block : end]
                 self.shift[part] = min(self.shift.get(part, self.jump), length - end)
             self.buckets[pattern[-self.block :]][pattern] = items
 
-    def search(self, text: list[bytes]) -> Iterator[tuple[int, set[str]]]:
+    def search(self, text: list[bytes]) -> Iterator[tuple[int, set[str | None]]]:
         """First word and items of every occurrence."""
         end, size, shift, jump = self.length, self.block, self.shift, self.jump
         while end <= len(text):
@@ -59,12 +60,12 @@ class PassageSearch:
     """Finds the passages of benchmark items, given as pairs of id and text."""
 
     def __init__(self, items: Iterable[tuple[str | None, str | None]], window: int = 10):
-        patterns: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
+        patterns: dict[int, dict[tuple[bytes, ...], set[str | None]]] = defaultdict(lambda: defaultdict(set))
         for item, text in items:
             found = words(text)
             size = min(window, len(found))
             for at in range(len(found) - size + 1 if size else 0):
-                patterns[size][tuple(found[at : at + size])].add("" if item is None else item)
+                patterns[size][tuple(found[at : at + size])].add(item)
         self.searches = [_SameLength(p, size) for size, p in patterns.items()]
 
     def search(self, text: str | None) -> tuple[int, list[dict[str, int]], list[str]]:
@@ -80,7 +81,7 @@ class PassageSearch:
                 joined[-1]["last"] = max(last, joined[-1]["last"])
             else:
                 joined.append({"first": first, "last": last})
-        return len(found), joined, sorted(items - {""})
+        return len(found), joined, sorted(items - {None})
 
 
 def _passages(text: Column, items: list[tuple[str | None, str | None]], window: int) -> Column:

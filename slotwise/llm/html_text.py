@@ -42,8 +42,8 @@ CONTAINERS = frozenset("body center div fieldset form html section td".split())
 
 _names = re.compile(r"[A-Za-z]+").findall
 _name_parts = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
-#: Names that tell what an element has or is about (with-sidebar, tag-cookies), or whose builder calls every part a widget.
-_telling = re.compile(r"(?<!\S)(?:(?:with|without|has|no|category|tag)[-_]\S+|\w+-widget\S*)").sub
+#: Names that tell what an element has or is about (with-sidebar, tag-cookies, comments-open), or whose builder calls every part a widget.
+_telling = re.compile(r"(?<!\S)(?:(?:with|without|has|no|category|tag)[-_]\S+|comments?[-_](?:open|closed|enabled|disabled)|\w+-widget\S*)(?!\S)").sub
 
 
 class Part:
@@ -123,11 +123,13 @@ class _Lines(HTMLParser):
         self.texts, self.tags, self.linked = [], 0, 0
 
     def kind(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
-        if tag in HOLDERS:
-            return tag if tag in ("article", "main") else ""
+        if tag in HOLDERS and tag != "article":
+            return tag if tag == "main" else ""
         if tag in BESIDES:
             return "never"
         named = {n.lower() for k, v in attrs if v and k in ("class", "id", "role") for v in [_telling("", v)] for n in _names(v) + _name_parts(v)} if attrs else set()
+        if tag == "article":  # reader comments and teasers are marked as articles too
+            return tag if FOREIGN_NAMES.isdisjoint(named) else "foreign"
         return "foreign" if not FOREIGN_NAMES.isdisjoint(named) else "frame" if tag == "form" or not FRAME_NAMES.isdisjoint(named) else ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -201,8 +203,8 @@ def _threshold(ratios: np.ndarray) -> float:
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The article of a page, one line per block; empty for null, empty and text-free pages.
 
-    Lines in menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments never count, but a form or
-    named element around the article or most of the text is no such part.  Among the other regions those are selected
+    Lines in menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments never count, articles named
+    so included, but a form or named element around the article or most of the text is no such part.  Among the other regions those are selected
     in which a smoothed text-to-tag ratio reaches the upper cluster; article and main elements go before other text.
     Of that, stretches between adverts are regions, and one below the border is left out only if it is mostly links
     and no selected text lies in its container.  A selected region is kept whole, short lines included.

@@ -120,7 +120,10 @@ def fit(labelled: DataFrame, label_col: str = "quality", text_col: str = "text",
 
 
 def votes(texts: list[str | None], model: QualityModel) -> np.ndarray:
-    """Share of label 1 among each text's nearest neighbours, weighted by cosine; 0.5 if there are none."""
+    """Share of label 1 among each text's nearest neighbours, weighted by cosine; 0.5 if there are none.
+
+    A text without any feature of the sample is as near to one neighbour as to another, so all of them vote.
+    """
     if not len(model.labels):
         return np.full(len(texts), 0.5)
     near, out = min(NEIGHBOURS, len(model.labels)), []
@@ -129,7 +132,8 @@ def votes(texts: list[str | None], model: QualityModel) -> np.ndarray:
         cosines = block @ model.vectors.T
         nearest = np.argpartition(-cosines, near - 1, axis=1)[:, :near]
         weights = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0) + 1e-6
-        out.append((weights * model.labels[nearest]).sum(axis=1) / weights.sum(axis=1))
+        shares = (weights * model.labels[nearest]).sum(axis=1) / weights.sum(axis=1)
+        out.append(np.where(block.any(axis=1), shares, model.labels.mean()))
     return np.clip(np.concatenate(out), 0, 1)
 
 
@@ -147,7 +151,7 @@ def quality_score(text: Column, model: QualityModel) -> Column:
 def with_quality_score(docs: DataFrame, model: QualityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
     """``docs`` with ``score`` of the whole text and ``predicted``, 1 if it reaches ``threshold``, else 0.
 
-    Null and empty texts are scored like any other.  Repeated rows get the same score, an empty table stays empty,
+    Null and empty texts get the share of label 1 in the sample.  Repeated rows get the same score, an empty table stays empty,
     and input columns named like the new ones are replaced.
     """
     return docs.withColumn("score", quality_score(F.col(text_col), model)).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -12,12 +12,24 @@ from pyspark.sql import functions as F
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
-#: Frequent function words of the languages that the corpus is expected in.
+#: Frequent function words of languages in Latin script.
 STOP_WORDS = {
+    "cs": "že na je se to jsou jako ale pro byl".split(),
+    "da": "og det at er en til på som ikke med".split(),
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als".split(),
     "en": "the be to of and that have with is was in for on are as by at from this it".split(),
     "es": "de la que el en y a los se del las un por con no una su para es al".split(),
+    "fi": "ja on ei se että oli hän mutta kun myös".split(),
     "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au".split(),
+    "hu": "az és hogy nem egy is volt meg csak ez".split(),
+    "id": "yang dan di dengan untuk dari ini itu tidak pada".split(),
+    "it": "di che il non per un una sono con della".split(),
+    "nl": "de het een van en is dat niet op te".split(),
+    "pl": "nie się na jest to że do jak ale od".split(),
+    "pt": "que não uma os com para do da em mais".split(),
+    "ro": "și în nu este cu pe care din la mai".split(),
+    "sv": "och att det som är på inte den med för".split(),
+    "tr": "bir ve bu için ile çok olarak daha gibi ne".split(),
 }
 
 
@@ -41,7 +53,7 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", at_least=2, at_most=15),
     Rule("symbols", "n_symbols", "n_words", at_most=0.25),
     Rule("exclamations", "n_exclamations", "n_words", at_most=0.3),
-    Rule("stop_words", "n_stop_words", at_least=2),
+    Rule("stop_words", "n_stop_words", "in_latin_script", at_least=2),
     Rule("repeated_lines", "n_dup_lines", "n_lines", at_most=0.5),
 )
 
@@ -57,7 +69,8 @@ def with_text_statistics(docs: DataFrame, text_col: str = "text", stop_words: Se
     ``n_words`` (runs without ASCII white space), ``word_chars`` (characters in them), ``n_symbols``,
     ``n_exclamations``, ``n_stop_words`` (different stop words used), ``n_lines`` (with a word), ``n_dup_lines`` (equal
     to an earlier line) and ``n_repeat_words`` (words inside a run of three that occurs again in the text).  All are 0
-    for null, empty and blank texts.  Input columns with these names are replaced.
+    for null, empty and blank texts.  ``in_latin_script`` is 1, or 0 for texts mostly in another script, which no list of
+    stop words fits.  Input columns with these names are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     stops = F.array(*map(F.lit, sorted(stop_words or {w for words in STOP_WORDS.values() for w in words})))
@@ -69,6 +82,8 @@ def with_text_statistics(docs: DataFrame, text_col: str = "text", stop_words: Se
         "n_exclamations": _removed(text, "!"),
         "word_chars": F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long"),
     })
+    # Letters of other scripts take two bytes or more, most Latin ones take one.
+    out = out.withColumn("in_latin_script", (2 * (F.octet_length(text) - F.length(text)) <= F.col("word_chars")).cast("long"))
     out = out.withColumns({
         "_runs": F.transform(
             F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))),

@@ -104,3 +104,10 @@ def test_passages_equal_a_search_for_every_window(spark):
             for r in got.collect():
                 assert (r.n_words, r.n_hit, sorted(r["items"])) == plain_passages(texts[r.id], items, window), texts[r.id]
     assert {r.n_hit for r in decontaminate.with_passages(docs, benchmark.limit(0)).collect()} == {0}
+
+
+def test_texts_in_languages_of_any_script_are_kept(spark):
+    """The sentences are made up; no word list fits the first two."""
+    texts = [" ".join(s.format(n=chr(97 + n)) for n in range(20)) for s in ("Старый дом{n} стоит{n} у реки{n}.", "Το σπίτι{n} είναι{n} κοντά{n}.", "Dom{n} nie jest już{n} stary{n}.", "JETZT{n} KAUFEN{n} GRATIS{n}.")]
+    judged = quality_rules.with_quality_verdict(spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "id long, text string"))
+    assert {r.id: r.kept for r in judged.collect()} == {0: True, 1: True, 2: True, 3: False}

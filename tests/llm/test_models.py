@@ -56,6 +56,7 @@ def test_quality_scores_of_odd_texts(spark):
     texts = spark.createDataFrame([(None, 1), ("", 1), ("x" * 200_000, 1), ("Another quiet line of text.", 1)], "text string, predicted int")
     scored = quality_classifier.with_quality_score(texts, quality_classifier.fit(labelled)).collect()
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in scored) and scored[3].predicted == 1
+    assert scored[0].score == scored[1].score and abs(scored[0].score - 6 / 13) < 1e-6
     unlearned = quality_classifier.with_quality_score(texts, quality_classifier.fit(labelled.limit(0)))
     assert {r.score for r in unlearned.collect()} == {0.5}
 

@@ -65,6 +65,9 @@ PAGES = {
     ),
     "<article><p>cut off</p><p clas": "cut off",
     "<nav>only</nav>": "",
+    "<article class='post comments-open'><h1>T</h1><p>story</p><article class=comment-body><p>first!</p></article></article>": "T\nstory",
+    "<main><article><p>The story itself.</p></article><article class=comment><p>A comment, longer than the story.</p></article></main>": "The story itself.",
+    "<div><p>The story itself, at length.</p></div><article id=comment-1><p>first!</p></article><article class=related><a>more</a></article>": "The story itself, at length.",
     "<article>" + "<p>word</p>" * 3000 + "</article>": "\n".join(["word"] * 3000),
 }
 

@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from slotwise.operators.apply import key_move_chains, split_key_change
 from slotwise.operators.carry import cut_lineage
 from slotwise.operators.changes import named_events, shape_changes
 from slotwise.operators.decode import decode_frames, frame_errors
@@ -46,7 +47,7 @@ from slotwise.operators.relations import relation_history
 from slotwise.operators.transactions import committed_transactions, sequence_messages, without_images
 from slotwise.sinks.jsonl import contract_json
 from slotwise.sources.tables import FRAMES_SCHEMA
-from slotwise.streaming.state_apply import STATE_SCHEMA, TRUNCATE_SCHEMA, apply_to_state, live_rows
+from slotwise.streaming.mergeable_state import MergeableState
 
 SESSION_KEY = ["source_id", "session_id"]
 FRAME_COLUMNS = [f.name for f in FRAMES_SCHEMA.fields]
@@ -55,6 +56,8 @@ PROCESSED_SCHEMA = "source_id STRING, session_id BIGINT, seq BIGINT"
 POSITIONS_SCHEMA = "source_id STRING, durable_lsn BIGINT, events BIGINT"
 STATS_SCHEMA = "source_id STRING, events BIGINT, transactions BIGINT, bytes BIGINT, last_received BIGINT"
 TICKS_SCHEMA = "source_id STRING, tick_us BIGINT, bytes BIGINT, events BIGINT, transactions BIGINT, wal_end BIGINT, first_us BIGINT, last_us BIGINT"
+MOVE_COLUMNS = ["source_id", "table", "row_id", "moved_from", "commit_lsn", "event_index"]
+MOVE_SCHEMA = "source_id STRING, table STRING, row_id STRING, moved_from STRING, commit_lsn BIGINT, event_index BIGINT"
 SUMMARY_SCHEMA = (
     "source_id STRING, commit_lsn BIGINT, transaction_id BIGINT, end_lsn BIGINT, commit_timestamp TIMESTAMP, "
     "n_events BIGINT, n_insert BIGINT, n_update BIGINT, n_delete BIGINT, n_truncate BIGINT, tables ARRAY<STRING>"
@@ -84,14 +87,17 @@ class FrameStreamJob:
     ``out_root`` is a folder every executor can reach (under the cluster's
     checkpoint folder).  Outputs below it: ``changes`` (JSON Lines per batch
     and source), ``positions``, ``errors``, ``rejected`` and, when enabled, ``summary``,
-    ``stats``, ``ticks`` with ``report``, and ``state``.
+    ``stats``, ``ticks`` with ``report``, ``state`` (facts of the touched rows, which give the current ones) and
+    ``moves``, the key moves that tell the ``origins`` of these rows.
     """
 
-    def __init__(self, out_root: str, summary: bool = False, stats: bool = False, state: bool = False, report: bool = False):
+    def __init__(self, out_root: str, summary: bool = False, stats: bool = False, state: bool = False, report: bool = False, origins: bool = False):
         self.out = out_root.rstrip("/")
         self.summary = summary
         self.stats = stats
-        self.state = state
+        self.state = state or origins
+        self.origins = origins
+        self.applied = MergeableState(self.path("state"))
         self.report = report
 
     # Paths -----------------------------------------------------------------
@@ -102,7 +108,7 @@ class FrameStreamJob:
     def carried(self, spark: SparkSession, name: str, schema, batch_id: int) -> DataFrame:
         if batch_id <= 0:
             return spark.createDataFrame([], schema)
-        # Never read as empty: open transactions and the applied state would be lost without a trace.
+        # Never read as empty: open transactions would be lost without a trace.
         return spark.read.schema(schema).parquet(f"{self.out}/context/{name}/v={batch_id - 1}")
 
     # One micro-batch -------------------------------------------------------
@@ -143,14 +149,7 @@ class FrameStreamJob:
             self._stats(fresh, changes, commits).write.mode("overwrite").parquet(self.path("stats", batch_id))
         if self.report:
             self._report(fresh, seq_msgs, batch_id)
-        if self.state:
-            rows, truncs = apply_to_state(
-                self.carried(spark, "state_rows", STATE_SCHEMA, batch_id),
-                self.carried(spark, "state_truncates", TRUNCATE_SCHEMA, batch_id),
-                changes,
-            )
-            rows.write.mode("overwrite").parquet(f"{self.out}/context/state_rows/v={batch_id}")
-            truncs.write.mode("overwrite").parquet(f"{self.out}/context/state_truncates/v={batch_id}")
+        self.apply_changes(changes, batch_id)
 
         # 3. durable positions: only what step 1 wrote, nothing for an empty batch
         self._write_positions(changes, batch_id)
@@ -163,6 +162,14 @@ class FrameStreamJob:
             f"{self.out}/context/seen/v={batch_id}"
         )
 
+    def apply_changes(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch to the applied state; late, repeated and reordered events do no harm."""
+        if self.state:
+            self.applied.add(changes, batch_id)
+        if self.origins:
+            moves = split_key_change(changes).where("moved_from is not null").select(*MOVE_COLUMNS)
+            moves.distinct().write.mode("overwrite").parquet(self.path("moves", batch_id))
+
     def _late(self, behind: DataFrame, batch_id: int) -> DataFrame:
         """Frames that arrive for the first time after later ones of their session.
 
@@ -324,11 +331,11 @@ def rejected_frames(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def applied_state(spark: SparkSession, out_root: str) -> DataFrame:
-    """The current rows of the applied state: its newest version, tombstones left out.
+    """The current rows after every micro-batch so far."""
+    return MergeableState(f"{out_root.rstrip('/')}/state").rows(spark)
 
-    The newest version is found by a scalar subquery over the version
-    column, so nothing is collected to pick it.
-    """
-    rows = spark.read.parquet(f"{out_root.rstrip('/')}/context/state_rows")
-    newest = rows.select(F.max("v")).scalar()
-    return live_rows(rows.where(F.col("v") == newest).drop("v"))
+
+def row_origins(spark: SparkSession, out_root: str) -> DataFrame:
+    """For every current row the key it was first inserted under and the number of moves since, whatever their order."""
+    moves = _batch_dirs(spark, f"{out_root.rstrip('/')}/moves", MOVE_SCHEMA).drop("batch_id").distinct()
+    return key_move_chains(moves, cut_lineage(applied_state(spark, out_root)))

@@ -20,7 +20,9 @@ from slotwise.operators.transactions import sequence_messages, transaction_spans
 from slotwise.operators.replay import dedup_changes
 from slotwise.sources.change_lines import ingest_change_lines, ingest_report
 from slotwise.sources.tables import CHANGE_LINES_SCHEMA, FRAMES_SCHEMA
-from slotwise.streaming import frame_stream, line_stream, state_apply
+from slotwise.streaming import frame_stream, line_stream
+from slotwise.streaming.commit_intervals import CommitIntervals
+from slotwise.streaming.mergeable_state import MergeableState
 
 ARRIVALS = 2
 
@@ -44,7 +46,7 @@ def streamed(spark, frames):
         .withColumn("_n", F.max("_r").over(Window.partitionBy("source_id", "session_id")))
         .withColumn("arrival", F.floor((F.col("_r") - 1) * ARRIVALS / F.col("_n")))
     )
-    job = frame_stream.FrameStreamJob(f"{root}/out", summary=True, stats=True, state=True, report=True)
+    job = frame_stream.FrameStreamJob(f"{root}/out", summary=True, stats=True, report=True, origins=True)
     cols = [f.name for f in FRAMES_SCHEMA.fields]
     for k in range(ARRIVALS):
         staged.where(F.col("arrival") == k).select(*cols).write.mode("append").parquet(f"{root}/inbox")
@@ -143,12 +145,12 @@ def test_applied_state_equals_batch_and_rerun_is_harmless(spark, streamed, batch
     last = ARRIVALS - 1
 
     def state():
-        return state_apply.live_rows(spark.read.parquet(f"{root}/out/context/state_rows/v={last}")).select(
-            "source_id", "schema", "table", "row_id", F.to_json("row").alias("row"), "commit_lsn", "event_index"
+        return frame_stream.applied_state(spark, f"{root}/out").select(
+            "source_id", "schema", "table", "row_id", F.array_sort(F.map_entries("row")).alias("row"), "commit_lsn", "event_index"
         )
 
     expected = apply.current_state(batch_changes).select(
-        "source_id", "schema", "table", "row_id", F.to_json("row").alias("row"), "commit_lsn", "event_index"
+        "source_id", "schema", "table", "row_id", F.array_sort(F.map_entries("row")).alias("row"), "commit_lsn", "event_index"
     )
     before = rows(state())
     assert before == rows(expected)
@@ -165,7 +167,7 @@ def test_applied_state_equals_batch_and_rerun_is_harmless(spark, streamed, batch
     assert rows(spark.read.parquet(f"{root}/out/context/pending/v={last + 1}")) == rows(carried)
 
 
-def test_replayed_events_change_nothing(spark):
+def test_replayed_events_change_nothing(spark, tmp_path):
     """Applying a batch, then an old replay of part of it, leaves the state as after the batch."""
     # Change events made up for the test: id 1 inserted then updated, id 2 inserted then deleted.
     ev = spark.createDataFrame(
@@ -179,19 +181,63 @@ def test_replayed_events_change_nothing(spark):
         "before_kind STRING, after MAP<STRING,STRING>, unchanged_columns ARRAY<STRING>, transaction_id BIGINT, "
         "event_index BIGINT, lsn BIGINT, commit_lsn BIGINT",
     ).withColumn("commit_timestamp", F.current_timestamp())
-    empty_rows = spark.createDataFrame([], state_apply.STATE_SCHEMA)
-    empty_trunc = spark.createDataFrame([], state_apply.TRUNCATE_SCHEMA)
-    rows1, trunc1 = state_apply.apply_to_state(empty_rows, empty_trunc, ev)
-    rows1, trunc1 = rows1.checkpoint(), trunc1.checkpoint()
-    def live(state):
-        return sorted((r.row_id, sorted(r.row.items())) for r in state_apply.live_rows(state).collect())
-
-    live1 = live(rows1)
-    assert live1 == [("1", [("id", "1"), ("v", "b")])]
+    state = MergeableState(str(tmp_path))
+
+    def live():
+        return sorted((r.row_id, sorted(r.row.items())) for r in state.rows(spark).collect())
+
+    state.add(ev, 0)
+    assert live() == [("1", [("id", "1"), ("v", "b")])]
     # the replay of the first insert of id 2 must not resurrect it, nor roll id 1 back
-    replay = ev.where(F.col("commit_lsn") <= 100)
-    rows2, _ = state_apply.apply_to_state(rows1, trunc1, replay)
-    assert live(rows2) == live1
+    state.add(ev.where(F.col("commit_lsn") <= 100), 1)
+    assert live() == [("1", [("id", "1"), ("v", "b")])]
+
+
+def test_origins_of_rows_equal_the_batch_form(spark, streamed, batch_changes):
+    root, *_ = streamed
+    moves = apply.split_key_change(batch_changes).where("moved_from is not null")
+    want = apply.key_move_chains(moves, apply.current_state(batch_changes))
+    assert rows(frame_stream.row_origins(spark, f"{root}/out")) == rows(want)
+
+
+def test_chain_of_moves_that_arrives_backwards(spark, tmp_path):
+    """Made-up events: 1 moves to 2, then 3, then 4, but the last move arrives first and one of them twice."""
+    steps = [("insert", None, "1")] + [("update", str(n), str(n + 1)) for n in (1, 2, 3)]
+    events = [("s", "p", "t", op, old and {"id": old}, old and "key", {"id": new}, [], 1, 0, 10 * n, 10 * n, 10 * n, None) for n, (op, old, new) in enumerate(steps, 1)]
+    schema = (
+        "source_id string, schema string, table string, operation string, before map<string,string>, before_kind string, after map<string,string>, "
+        "unchanged_columns array<string>, transaction_id long, event_index long, lsn long, commit_lsn long, end_lsn long, commit_timestamp timestamp"
+    )
+    job = frame_stream.FrameStreamJob(str(tmp_path), origins=True)
+    for batch_id, event in enumerate([*reversed(events), events[2]]):
+        job.apply_changes(spark.createDataFrame([event], schema), batch_id)
+        if batch_id == 1:
+            assert [tuple(r) for r in frame_stream.row_origins(spark, str(tmp_path)).collect()] == [("s", "t", "4", "2", 2)]
+    assert [tuple(r) for r in frame_stream.row_origins(spark, str(tmp_path)).collect()] == [("s", "t", "4", "1", 3)]
+
+
+def test_late_frames_count_in_their_interval(spark, frames, tmp_path):
+    """Frames arrive shuffled; the plain count walks over every frame."""
+    names = [r.source_id for r in frames.select("source_id").distinct().orderBy("source_id").collect()]
+    sources = spark.createDataFrame([(name, [None, 0, 700, 60_000][n % 4]) for n, name in enumerate(names[:-1])], "source_id string, ack_interval_ms long")
+    length = {r.source_id: 200 if r.ack_interval_ms is None else max(r.ack_interval_ms, 1) for r in sources.collect()}
+    plain = defaultdict(dict)
+    for frame in frames.select("source_id", F.unix_micros("recv_ts").alias("at"), "payload").collect():
+        message = decode(bytes(frame.payload))
+        if message.get("kind") == "commit":
+            width = 1000 * length.get(frame.source_id, 200)
+            interval = plain[frame.source_id, frame.at // width * width]
+            interval[message["commit_lsn"]] = max(message["end_lsn"], interval.get(message["commit_lsn"], 0))
+    job = CommitIntervals(f"{tmp_path}/out", sources)
+    for part in range(2):
+        some = frames.where(F.pmod(F.xxhash64("session_id", "seq"), F.lit(2)) == part)
+        some.write.mode("append").parquet(f"{tmp_path}/inbox")
+        stream = spark.readStream.schema(FRAMES_SCHEMA).parquet(f"{tmp_path}/inbox")
+        line_stream.run_incremental_load(stream, job, f"{tmp_path}/checkpoint").awaitTermination()
+    job(some, 1)  # runs again after a failure
+    job(frames.limit(0), 2)
+    found = {(r.source_id, r.at): (r.n_transactions, r.max_end_lsn) for r in job.totals(spark).withColumn("at", F.unix_micros("window_start")).collect()}
+    assert found == {key: (len(ends), max(ends.values())) for key, ends in plain.items()} and found
 
 
 def test_incremental_load_takes_each_file_once(spark, data_dir):

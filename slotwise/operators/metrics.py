@@ -8,6 +8,8 @@ about 60,000 per source), not frames.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,8 +99,8 @@ def tick_counts(frames: DataFrame, commits: DataFrame) -> DataFrame:
 def metrics_report(frames: DataFrame, spans: DataFrame) -> DataFrame:
     """Cumulative counters per source at every ten-second tick, empty intervals included.
 
-    ``spans`` are transaction spans (one per BEGIN, with its event count and
-    closing COMMIT); only committed ones count, at their COMMIT's receive time.
+    ``spans`` are transactions with their event count and closing COMMIT; only
+    committed ones count, at their COMMIT's receive time.
     """
     distinct_frames = frames.dropDuplicates(["source_id", "session_id", "seq"])
     return report_of_counts(tick_counts(distinct_frames, spans.where(F.col("commit_seq").isNotNull())))
@@ -198,38 +200,34 @@ def alerts(
     """Ticks where acknowledgement stalls, buffering never drains, reconnects climb or age climbs idle.
 
     Every flag looks at the last six ticks including this one (one minute).
+
+    What is known of each tick is laid side by side and grouped, not joined: a table of ticks packs into few bytes, so
+    that a join would send it whole to every task although it is large in memory.
     """
     slot_of = sources.select("source_id", "slot_name").dropDuplicates(["source_id"])
-    r = report.select("source_id", "tick", "last_received", F.unix_micros("tick").alias("_tick_us"))
-    r = r.join(ages.select("source_id", "tick", "age_s"), ["source_id", "tick"], "left")
-    r = r.join(slot_of, "source_id", "left").join(
-        flags.select("slot_name", "tick", "streaming"), ["slot_name", "tick"], "left"
-    )
-    g = gauge.select("source_id", "recv_ts", "session_id", "seq", "buffered")
-    marker = F.struct(F.col("buffered").alias("b"))
-    probes = r.select("source_id", "_tick_us")
-    gp = probes.select(F.col("source_id").alias("_k"), "_tick_us", F.col("_tick_us").alias("_t"),
-                       F.lit(1).alias("_r"), F.lit(None).cast("bigint").alias("_s"),
-                       F.lit(None).cast("bigint").alias("_q"), F.lit(None).cast("struct<b:bigint>").alias("_m"))
-    gf = g.select(F.col("source_id").alias("_k"), F.lit(None).cast("bigint").alias("_tick_us"),
-                  F.unix_micros("recv_ts").alias("_t"), F.lit(0).alias("_r"), F.col("session_id").alias("_s"),
-                  F.col("seq").alias("_q"), marker.alias("_m"))
-    lb = last_marker_before(gp.unionByName(gf), ["_k"], ["_t", "_r", "_s", "_q"], "_m", "_buf",
-                            shard_width=TIME_SHARD)
-    lb = lb.where(F.col("_r") == 1).select(F.col("_k").alias("source_id"), "_tick_us",
-                                           F.col("_buf.b").alias("buffered"))
-    r = r.join(lb, ["source_id", "_tick_us"], "left")
-
-    started = attempts.where(outcome("message") == "started").select(
-        "slot_name", F.unix_micros("attempt_ts").alias("_a_us")
-    )
+    started = attempts.where(outcome("message") == "started").select("slot_name", F.unix_micros("attempt_ts").alias("_a_us"))
     # Each start counts for the six ticks from the first one at or after it.
-    first = F.ceil(F.col("_a_us") / F.lit(TICK_MICROS)).cast("bigint") * F.lit(TICK_MICROS)
+    first = _tick_at_or_after(F.col("_a_us")).cast("bigint")
     climbs = started.select(
         "slot_name", F.explode(F.sequence(first, first + (ALERT_TICKS - 1) * TICK_MICROS, F.lit(TICK_MICROS))).alias("_tick_us")
     )
-    climbs = climbs.groupBy("slot_name", "_tick_us").agg(F.count(F.lit(1)).alias("_n_started"))
-    r = r.join(climbs, ["slot_name", "_tick_us"], "left")
+    tick = F.unix_micros("tick").alias("_tick_us")
+    known = [
+        report.select("source_id", tick, F.lit(True).alias("_reported"), "last_received"),
+        ages.select("source_id", tick, "age_s"),
+        flags.join(slot_of, "slot_name").select("source_id", tick, "streaming"),
+        climbs.join(slot_of, "slot_name").select("source_id", "_tick_us", F.lit(1).alias("_started")),
+        gauge.select(
+            "source_id", _tick_at_or_after(F.unix_micros("recv_ts")).cast("bigint").alias("_tick_us"),
+            F.struct(F.unix_micros("recv_ts").alias("t"), "session_id", "seq", "buffered").alias("_gauge"),
+        ).groupBy("source_id", "_tick_us").agg(F.max("_gauge").alias("_gauge")),
+    ]
+    ticks = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), known).repartition("source_id")
+    ticks = ticks.groupBy("source_id", "_tick_us").agg(
+        F.sum("_started").alias("_n_started"), *(F.max(c).alias(c) for c in ("_reported", "last_received", "age_s", "streaming", "_gauge"))
+    )
+    so_far = Window.partitionBy("source_id").orderBy("_tick_us").rowsBetween(Window.unboundedPreceding, 0)
+    r = ticks.withColumn("buffered", F.last("_gauge.buffered", ignorenulls=True).over(so_far)).where("_reported")
 
     w = Window.partitionBy("source_id").orderBy("_tick_us")
     w6 = w.rowsBetween(-(ALERT_TICKS - 1), 0)
@@ -242,7 +240,7 @@ def alerts(
     full = F.count(F.lit(1)).over(w6) == ALERT_TICKS
     age_rose_all = full & (F.min("_age").over(w5) == 1)
     flagged = r.select(
-        "source_id", "tick",
+        "source_id", F.timestamp_micros("_tick_us").alias("tick"),
         (age_rose_all & (F.min("_rx").over(w5) == 1)).alias("ack_stalled"),
         (full & (F.min("_buf_pos").over(w6) == 1)).alias("buffer_stuck"),
         F.coalesce(F.col("_n_started") >= 3, F.lit(False)).alias("reconnects_climbing"),

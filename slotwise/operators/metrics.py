@@ -41,6 +41,12 @@ def tick_grid(spans: DataFrame, key: str, first_us: str, last_us: str) -> DataFr
     )
 
 
+def distinct_frames(frames: DataFrame) -> DataFrame:
+    """Keys, receive time, end position and size (``bytes``) of every frame, copies counted once; payloads are not moved."""
+    sizes = frames.select("source_id", "session_id", "seq", "recv_ts", "wal_end", F.length("payload").cast("bigint").alias("bytes"))
+    return sizes.dropDuplicates(["source_id", "session_id", "seq"])
+
+
 def counters(
     frames: DataFrame, changes: DataFrame, seq_msgs: DataFrame, attempts: DataFrame, marks: DataFrame,
     sources: DataFrame,
@@ -48,9 +54,8 @@ def counters(
     """Per frame source: events, transactions, bytes, reconnects, recoverable errors, positions."""
     from slotwise.operators.transactions import committed_transactions
 
-    distinct_frames = frames.dropDuplicates(["source_id", "session_id", "seq"])
-    fr = distinct_frames.groupBy("source_id").agg(
-        F.sum(F.length("payload")).cast("bigint").alias("bytes"),
+    fr = distinct_frames(frames).groupBy("source_id").agg(
+        F.sum("bytes").cast("bigint").alias("bytes"),
         F.max("wal_end").alias("last_received"),
     )
     ev = changes.groupBy("source_id").agg(F.count(F.lit(1)).alias("events"))
@@ -78,13 +83,13 @@ def counters(
 
 
 def tick_counts(frames: DataFrame, commits: DataFrame) -> DataFrame:
-    """What distinct frames and committed transactions add to the tick after them, per source.
+    """What frames of :func:`distinct_frames` and committed transactions add to the tick after them, per source.
 
     ``commits`` has source_id, ``commit_recv_ts`` and ``n_events`` of each committed transaction.  ``first_us`` and
     ``last_us`` are the receive times of the first and last of the frames.  Counts of disjoint frames add up.
     """
     received = frames.select(
-        "source_id", _tick_after(F.col("recv_ts")).alias("tick_us"), F.length("payload").cast("bigint").alias("bytes"), "wal_end",
+        "source_id", _tick_after(F.col("recv_ts")).alias("tick_us"), "bytes", "wal_end",
         F.unix_micros("recv_ts").alias("us"), F.lit(0).cast("bigint").alias("events"), F.lit(0).cast("bigint").alias("transactions"),
     )
     done = commits.select(
@@ -102,8 +107,7 @@ def metrics_report(frames: DataFrame, spans: DataFrame) -> DataFrame:
     ``spans`` are transactions with their event count and closing COMMIT; only
     committed ones count, at their COMMIT's receive time.
     """
-    distinct_frames = frames.dropDuplicates(["source_id", "session_id", "seq"])
-    return report_of_counts(tick_counts(distinct_frames, spans.where(F.col("commit_seq").isNotNull())))
+    return report_of_counts(tick_counts(distinct_frames(frames), spans.where(F.col("commit_seq").isNotNull())))
 
 
 def report_of_counts(counts: DataFrame, until: Column | None = None) -> DataFrame:

@@ -39,9 +39,9 @@ from pyspark.sql.utils import AnalysisException
 
 from slotwise.operators.apply import key_move_chains, split_key_change
 from slotwise.operators.carry import cut_lineage
-from slotwise.operators.changes import named_events, shape_changes
+from slotwise.operators.changes import events_without_change, named_events, shape_changes
 from slotwise.operators.decode import decode_frames, frame_errors
-from slotwise.operators.metrics import report_of_counts, tick_counts
+from slotwise.operators.metrics import distinct_frames, report_of_counts, tick_counts
 from slotwise.operators.profile import transaction_summary
 from slotwise.operators.relations import relation_history
 from slotwise.operators.transactions import committed_transactions, sequence_messages, without_images
@@ -117,17 +117,19 @@ class FrameStreamJob:
         pending_prev = self.carried(spark, "pending", FRAMES_SCHEMA, batch_id)
         seen_prev = self.carried(spark, "seen", SEEN_SCHEMA, batch_id)
 
-        arrived = batch.select(*FRAME_COLUMNS).dropDuplicates(SESSION_KEY + ["seq"]).join(seen_prev, SESSION_KEY, "left")
+        # Copies inside the batch stay: every step below counts a frame once, and so payloads need not be moved here.
+        arrived = batch.select(*FRAME_COLUMNS).join(seen_prev, SESSION_KEY, "left")
         behind = F.coalesce(F.col("seq") <= F.col("max_seq"), F.lit(False))
         fresh = cut_lineage(arrived.where(~behind).drop("max_seq"))
         fresh.select(*SESSION_KEY, "seq").write.mode("overwrite").parquet(self.path("processed", batch_id))
         late = self._late(arrived.where(behind).select(*SESSION_KEY, "seq"), batch_id)
-        frames = pending_prev.unionByName(fresh).dropDuplicates(SESSION_KEY + ["seq"])
+        frames = pending_prev.unionByName(fresh)
 
         msgs = cut_lineage(decode_frames(frames))
         seq_msgs = cut_lineage(sequence_messages(without_images(msgs)))
-        named = named_events(seq_msgs, relation_history(msgs), images=msgs)
-        changes = cut_lineage(shape_changes(named))
+        history = relation_history(msgs)
+        changes = shape_changes(named_events(seq_msgs, history, images=msgs), extended=True)
+        changes = cut_lineage(changes.drop("commit_recv_ts", "column_names"))
         commits = committed_transactions(seq_msgs)
 
         # 1. change files, whole transactions per file, then the quarantine of bad frames
@@ -135,7 +137,7 @@ class FrameStreamJob:
         fresh_errors = frame_errors(msgs.join(fresh.select(*SESSION_KEY, "seq"), SESSION_KEY + ["seq"], "left_semi"))
         fresh_errors.write.mode("overwrite").parquet(self.path("errors", batch_id))
         why = F.when(F.col("columns").isNull(), "unknown_relation").otherwise("column_count")
-        unnamed = named.where(~F.col("arity_ok")).select(*SESSION_KEY, "seq", why.alias("reason"))
+        unnamed = events_without_change(seq_msgs, history, changes).select(*SESSION_KEY, "seq", why.alias("reason"))
         unnamed.unionByName(late).distinct().write.mode("overwrite").parquet(self.path("rejected", batch_id))
 
         # 2. optional running outputs
@@ -189,7 +191,7 @@ class FrameStreamJob:
         spark = fresh.sparkSession
         closed = seq_msgs.where((F.col("kind") == "commit") & (F.col("prev_bound.kind") == "begin"))
         commits = closed.select("source_id", F.col("recv_ts").alias("commit_recv_ts"), F.col("tx_events").alias("n_events"))
-        counts = cut_lineage(tick_counts(fresh, commits))
+        counts = cut_lineage(tick_counts(distinct_frames(fresh), commits))
         counts.write.mode("overwrite").parquet(self.path("ticks", batch_id))
         earlier = _batch_dirs(spark, self.path("ticks"), TICKS_SCHEMA, before=batch_id).drop("batch_id")
         reported, now = (c.agg(F.timestamp_micros(F.max("last_us"))).first()[0] for c in (earlier, counts))
@@ -218,8 +220,8 @@ class FrameStreamJob:
     @staticmethod
     def _stats(fresh: DataFrame, changes: DataFrame, commits: DataFrame) -> DataFrame:
         zero = F.lit(0).cast("bigint")
-        fr = fresh.groupBy("source_id").agg(
-            F.sum(F.length("payload")).cast("bigint").alias("bytes"), F.max("wal_end").alias("last_received")
+        fr = distinct_frames(fresh).groupBy("source_id").agg(
+            F.sum("bytes").cast("bigint").alias("bytes"), F.max("wal_end").alias("last_received")
         )
         ev = changes.groupBy("source_id").agg(F.count(F.lit(1)).alias("events"))
         tx = commits.groupBy("source_id").agg(F.count(F.lit(1)).alias("transactions"))
@@ -254,7 +256,8 @@ class FrameStreamJob:
         wr = Window.partitionBy(*SESSION_KEY, "relation_id", "_before")
         rels = rels.withColumn("_latest", F.col("seq") == F.max("seq").over(wr))
         kept_rels = rels.where(~F.col("_before") | F.col("_latest"))
-        keys = tail.select(*SESSION_KEY, "seq").unionByName(kept_rels.select(*SESSION_KEY, "seq"))
+        # As a table of its own its size is known, so that few keys do not move all frames.
+        keys = cut_lineage(tail.select(*SESSION_KEY, "seq").unionByName(kept_rels.select(*SESSION_KEY, "seq")))
         return frames.join(keys, SESSION_KEY + ["seq"], "left_semi")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.operators.carry import DEFAULT_SHARD_WIDTH, cut_lineage
-from slotwise.operators.changes import lacks_values, named_events, shape_changes
+from slotwise.operators.changes import lacks_values, message_table, named_events, shape_changes
 from slotwise.operators.relations import relation_asof, relation_history
 from slotwise.operators.transactions import DEFAULT_MAX_EVENTS, ROW_KINDS, SESSION_KEY, sequence_messages, without_images
 
@@ -56,9 +56,8 @@ def fatal_messages(messages: DataFrame, seq_msgs: DataFrame, limits: DataFrame |
 
 
 def image_sizes(messages: DataFrame) -> DataFrame:
-    """Messages without their row images, but with what the checks need of them."""
-    sizes = {f"{image}_size": F.when(F.col(f"{image}_tuple").isNotNull(), F.size(f"{image}_tuple")) for image in ("old", "new")}
-    return without_images(messages.withColumns({**sizes, "unsent": lacks_values()}))
+    """Messages of a :func:`message_table` without their row images, but with what the checks need of them."""
+    return without_images(messages.withColumn("unsent", lacks_values()))
 
 
 def delivered_changes(messages: DataFrame, limits: DataFrame | None = None, shard_width: int = DEFAULT_SHARD_WIDTH) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +67,7 @@ def delivered_changes(messages: DataFrame, limits: DataFrame | None = None, shar
     :func:`fatal_messages`; null if nothing stopped them), ``n_transactions`` and ``n_events`` committed before that,
     and the highest ``last_end_lsn`` of these.  Repeated messages count once; a BEGIN discards a transaction still open.
     """
-    messages = cut_lineage(messages)
+    messages = message_table(messages)
     seq_msgs = cut_lineage(sequence_messages(image_sizes(messages), shard_width))
     fatal = cut_lineage(fatal_messages(messages, seq_msgs, limits))
     judged = seq_msgs.join(fatal.select(*SESSION_KEY, "error_seq"), SESSION_KEY, "left")

@@ -39,7 +39,7 @@ from pyspark.sql.utils import AnalysisException
 
 from slotwise.operators.apply import key_move_chains, split_key_change
 from slotwise.operators.carry import cut_lineage
-from slotwise.operators.changes import events_without_change, named_events, shape_changes
+from slotwise.operators.changes import events_without_change, message_table, named_events, shape_changes
 from slotwise.operators.decode import decode_frames, frame_errors
 from slotwise.operators.metrics import distinct_frames, report_of_counts, tick_counts
 from slotwise.operators.profile import transaction_summary
@@ -125,10 +125,10 @@ class FrameStreamJob:
         late = self._late(arrived.where(behind).select(*SESSION_KEY, "seq"), batch_id)
         frames = pending_prev.unionByName(fresh)
 
-        msgs = cut_lineage(decode_frames(frames))
+        msgs = message_table(decode_frames(frames))
         seq_msgs = cut_lineage(sequence_messages(without_images(msgs)))
-        history = relation_history(msgs)
-        changes = shape_changes(named_events(seq_msgs, history, images=msgs), extended=True)
+        history = cut_lineage(relation_history(msgs))
+        changes = shape_changes(named_events(seq_msgs, history, msgs), extended=True)
         changes = cut_lineage(changes.drop("commit_recv_ts", "column_names"))
         commits = committed_transactions(seq_msgs)
 

@@ -16,7 +16,7 @@ A frame that arrives for the first time after later ones of its session
 cannot join its transaction any more; it is listed in ``rejected``, as are
 rows whose table is not described or described with other columns.
 
-Per micro-batch, in this order: change files (JSON Lines, contract format),
+Per micro-batch, in this order: change files (JSON Lines, contract format, gzip),
 the optional outputs (transaction summary, counter partials, applied state),
 then the durable positions, then the carried context.  Every output lives in
 a folder named by the batch id and is overwritten when Spark re-runs that
@@ -64,13 +64,18 @@ SUMMARY_SCHEMA = (
 )
 
 
+def _no_rows(spark: SparkSession, schema) -> DataFrame:
+    """An empty table that is known to be empty when a query is planned, so that joins with it move nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
-        return spark.createDataFrame([], schema)
+        return _no_rows(spark, schema)
 
 
 def _batch_dirs(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
@@ -86,7 +91,7 @@ class FrameStreamJob:
 
     ``out_root`` is a folder every executor can reach (under the cluster's
     checkpoint folder).  Outputs below it: ``changes`` (JSON Lines per batch
-    and source), ``positions``, ``errors``, ``rejected`` and, when enabled, ``summary``,
+    and source, packed with gzip), ``positions``, ``errors``, ``rejected`` and, when enabled, ``summary``,
     ``stats``, ``ticks`` with ``report``, ``state`` (facts of the touched rows, which give the current ones) and
     ``moves``, the key moves that tell the ``origins`` of these rows.
     """
@@ -107,7 +112,7 @@ class FrameStreamJob:
 
     def carried(self, spark: SparkSession, name: str, schema, batch_id: int) -> DataFrame:
         if batch_id <= 0:
-            return spark.createDataFrame([], schema)
+            return _no_rows(spark, schema)
         # Never read as empty: open transactions would be lost without a trace.
         return spark.read.schema(schema).parquet(f"{self.out}/context/{name}/v={batch_id - 1}")
 
@@ -214,6 +219,7 @@ class FrameStreamJob:
             .select("source_id", "value")
             .write.mode("overwrite")
             .partitionBy("source_id")
+            .option("compression", "gzip")
             .text(self.path("changes", batch_id))
         )
 
@@ -341,4 +347,4 @@ def applied_state(spark: SparkSession, out_root: str) -> DataFrame:
 def row_origins(spark: SparkSession, out_root: str) -> DataFrame:
     """For every current row the key it was first inserted under and the number of moves since, whatever their order."""
     moves = _batch_dirs(spark, f"{out_root.rstrip('/')}/moves", MOVE_SCHEMA).drop("batch_id").distinct()
-    return key_move_chains(moves, cut_lineage(applied_state(spark, out_root)))
+    return key_move_chains(moves, MergeableState(f"{out_root.rstrip('/')}/state").keys(spark))

@@ -1,13 +1,15 @@
-"""Row images are the bulk of a log: they are moved once and not sorted."""
+"""Row images are the bulk of a log: they are not sorted, and jobs that need only keys leave them where they are."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 import payloads
+from pyspark.sql import functions as F
 
 from slotwise.operators.changes import build_changes
 from slotwise.sources.tables import FRAMES_SCHEMA
+from slotwise.streaming.frame_stream import FrameStreamJob, row_origins, written_changes
 
 # A made-up transaction of one table, sent in two sessions; only the second one describes the table.
 AT = dt.datetime(2031, 4, 5)
@@ -32,3 +34,19 @@ def test_redelivered_event_comes_once_from_a_session_that_describes_its_table(sp
     sent = [(2, BEGIN), (3, BOAT), (4, COMMIT)]
     changes = build_changes(frames(spark, {7: sent, 8: [(1, TABLE), *sent], 9: [(1, TABLE), *sent]}), unique=True)
     assert [(r.lsn, r.event_index, r.after) for r in changes.collect()] == [(30, 0, {"id": "1", "name": "Gull"})]
+
+
+def test_origins_are_found_without_reading_values(spark, tmp_path, monkeypatch):
+    job = FrameStreamJob(str(tmp_path), origins=True)
+    job(frames(spark, {7: [(1, TABLE), (2, BEGIN), (3, BOAT), (4, COMMIT)]}), 0)
+    read, kinds = type(job.applied)._read, []
+    monkeypatch.setattr(type(job.applied), "_read", lambda self, spark, kind, blocks: kinds.append(kind) or read(self, spark, kind, blocks))
+    assert [tuple(r) for r in row_origins(spark, job.out).collect()] == [("src", "boats", "1", "1", 0)]
+    assert "values" not in kinds
+
+
+def test_change_files_of_the_stream_are_packed(spark, tmp_path):
+    job = FrameStreamJob(str(tmp_path))
+    job(frames(spark, {7: [(1, TABLE), (2, BEGIN), (3, BOAT), (4, COMMIT)]}), 0)
+    assert [p.suffix for p in tmp_path.glob("changes/*/*/part-*")] == [".gz"]
+    assert written_changes(spark, job.out).select(F.get_json_object("value", "$.after.name")).first()[0] == "Gull"

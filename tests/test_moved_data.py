@@ -8,7 +8,9 @@ import payloads
 from pyspark.sql import functions as F
 
 from slotwise.operators.changes import build_changes
-from slotwise.sources.tables import FRAMES_SCHEMA
+from slotwise.operators.replay import merge_sources
+from slotwise.sources.change_lines import ingest_change_lines
+from slotwise.sources.tables import CHANGE_LINES_SCHEMA, FRAMES_SCHEMA
 from slotwise.streaming.frame_stream import FrameStreamJob, row_origins, written_changes
 
 # A made-up transaction of one table, sent in two sessions; only the second one describes the table.
@@ -50,3 +52,10 @@ def test_change_files_of_the_stream_are_packed(spark, tmp_path):
     job(frames(spark, {7: [(1, TABLE), (2, BEGIN), (3, BOAT), (4, COMMIT)]}), 0)
     assert [p.suffix for p in tmp_path.glob("changes/*/*/part-*")] == [".gz"]
     assert written_changes(spark, job.out).select(F.get_json_object("value", "$.after.name")).first()[0] == "Gull"
+
+
+def test_unique_events_are_merged_without_sorting_their_images(spark):
+    changes = build_changes(frames(spark, {7: [(1, TABLE), (2, BEGIN), (3, BOAT), (4, COMMIT)]}), unique=True)
+    merged = merge_sources(changes, ingest_change_lines(spark.createDataFrame([], CHANGE_LINES_SCHEMA)), unique=True)
+    assert [(r.origin, r.after["name"]) for r in merged.collect()] == [("frames", "Gull")]
+    assert "first(after" not in merged._jdf.queryExecution().executedPlan().toString()

@@ -117,7 +117,8 @@ class FollowFiles:
         lines = cut_lineage(number_lines(batch))
         parsed = cut_lineage(parse_change_lines(lines))
         place = ["source_id", "file_name", "line_no"]
-        bad = parsed.where("not parsed").select(*place)
+        # As a table of its own its size is known, so that few rejected lines do not move all others.
+        bad = cut_lineage(parsed.where("not parsed").select(*place))
         lines.join(bad, place).write.mode("overwrite").parquet(f"{self.out}/rejected/batch_id={batch_id}")
         self.state.add(parsed.where("parsed"), batch_id)
 

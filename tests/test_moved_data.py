@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from slotwise.operators.changes import build_changes
 from slotwise.operators.replay import merge_sources
-from slotwise.sources.change_lines import ingest_change_lines
+from slotwise.sources.change_lines import ingest_change_lines, read_change_files
 from slotwise.sources.tables import CHANGE_LINES_SCHEMA, FRAMES_SCHEMA
+from slotwise.streaming import line_stream
 from slotwise.streaming.frame_stream import FrameStreamJob, row_origins, written_changes
 
 # A made-up transaction of one table, sent in two sessions; only the second one describes the table.
@@ -59,3 +60,16 @@ def test_unique_events_are_merged_without_sorting_their_images(spark):
     merged = merge_sources(changes, ingest_change_lines(spark.createDataFrame([], CHANGE_LINES_SCHEMA)), unique=True)
     assert [(r.origin, r.after["name"]) for r in merged.collect()] == [("frames", "Gull")]
     assert "first(after" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rejected_lines_are_found_by_a_table_of_their_own(spark, tmp_path, monkeypatch):
+    """A made-up torn line; the size of the table of rejected places is known, so other lines need not move."""
+    folder = tmp_path / "in" / "source_id=src" / "file_name=a"
+    folder.mkdir(parents=True)
+    (folder / "part.txt").write_text('{"schema": "sea", "ta\n')
+    cut, tables = line_stream.cut_lineage, []
+    monkeypatch.setattr(line_stream, "cut_lineage", lambda df: tables.append(df.columns) or cut(df))
+    job = line_stream.FollowFiles(str(tmp_path / "out"))
+    job(read_change_files(spark, str(tmp_path / "in")), 0)
+    assert [(r.source_id, r.file_name, r.line_no) for r in job.rejected(spark).collect()] == [("src", "a", 1)]
+    assert ["source_id", "file_name", "line_no"] in tables

@@ -42,8 +42,12 @@ def tick_grid(spans: DataFrame, key: str, first_us: str, last_us: str) -> DataFr
 
 
 def distinct_frames(frames: DataFrame) -> DataFrame:
-    """Keys, receive time, end position and size (``bytes``) of every frame, copies counted once; payloads are not moved."""
-    sizes = frames.select("source_id", "session_id", "seq", "recv_ts", "wal_end", F.length("payload").cast("bigint").alias("bytes"))
+    """Keys, receive time, end position and size (``bytes``) of every frame, copies counted once; payloads are not moved.
+
+    Decoded messages know the size of their payload, so they do as well.
+    """
+    size = F.col("payload_len") if "payload_len" in frames.columns else F.length("payload").cast("bigint")
+    sizes = frames.select("source_id", "session_id", "seq", "recv_ts", "wal_end", size.alias("bytes"))
     return sizes.dropDuplicates(["source_id", "session_id", "seq"])
 
 

@@ -39,7 +39,7 @@ from pyspark.sql.utils import AnalysisException
 
 from slotwise.operators.apply import key_move_chains, split_key_change
 from slotwise.operators.carry import cut_lineage
-from slotwise.operators.changes import events_without_change, message_table, named_events, shape_changes
+from slotwise.operators.changes import changes_without_images, fitted_events, message_table, shape_changes, with_row_images
 from slotwise.operators.decode import decode_frames, frame_errors
 from slotwise.operators.metrics import distinct_frames, report_of_counts, tick_counts
 from slotwise.operators.profile import transaction_summary
@@ -51,6 +51,10 @@ from slotwise.streaming.mergeable_state import MergeableState
 
 SESSION_KEY = ["source_id", "session_id"]
 FRAME_COLUMNS = [f.name for f in FRAMES_SCHEMA.fields]
+EVENT_COLUMNS = [
+    "source_id", "session_id", "seq", "frame_no", "kind", "old_kind", "described", "arity_ok",
+    "xid", "event_index", "wal_start", "commit_lsn", "end_lsn", "commit_ts",
+]
 SEEN_SCHEMA = "source_id STRING, session_id BIGINT, max_seq BIGINT"
 PROCESSED_SCHEMA = "source_id STRING, session_id BIGINT, seq BIGINT"
 POSITIONS_SCHEMA = "source_id STRING, durable_lsn BIGINT, events BIGINT"
@@ -125,41 +129,45 @@ class FrameStreamJob:
         # Copies inside the batch stay: every step below counts a frame once, and so payloads need not be moved here.
         arrived = batch.select(*FRAME_COLUMNS).join(seen_prev, SESSION_KEY, "left")
         behind = F.coalesce(F.col("seq") <= F.col("max_seq"), F.lit(False))
-        fresh = cut_lineage(arrived.where(~behind).drop("max_seq"))
-        fresh.select(*SESSION_KEY, "seq").write.mode("overwrite").parquet(self.path("processed", batch_id))
-        late = self._late(arrived.where(behind).select(*SESSION_KEY, "seq"), batch_id)
-        frames = pending_prev.unionByName(fresh)
+        frames = pending_prev.unionByName(arrived.where(~behind).drop("max_seq"))
 
         msgs = message_table(decode_frames(frames))
+        # Frames that an earlier micro-batch left open are not above the highest seq seen then.
+        fresh = msgs.join(seen_prev, SESSION_KEY, "left").where(~behind).drop("max_seq")
+        fresh.select(*SESSION_KEY, "seq").write.mode("overwrite").parquet(self.path("processed", batch_id))
+        late = self._late(arrived.where(behind).select(*SESSION_KEY, "seq"), batch_id)
         seq_msgs = cut_lineage(sequence_messages(without_images(msgs)))
-        history = cut_lineage(relation_history(msgs))
-        changes = shape_changes(named_events(seq_msgs, history, msgs), extended=True)
-        changes = cut_lineage(changes.drop("commit_recv_ts", "column_names"))
+        events, descriptions = fitted_events(seq_msgs, relation_history(msgs))
+        events = cut_lineage(events.select(*EVENT_COLUMNS))
+        changes = shape_changes(with_row_images(events, descriptions, msgs))
+        if self.state:
+            changes = cut_lineage(changes)
+        # All that is only counted or placed is known without reading row images again.
+        placed = changes_without_images(events, descriptions)
         commits = committed_transactions(seq_msgs)
 
         # 1. change files, whole transactions per file, then the quarantine of bad frames
         self._write_changes(changes, batch_id)
-        fresh_errors = frame_errors(msgs.join(fresh.select(*SESSION_KEY, "seq"), SESSION_KEY + ["seq"], "left_semi"))
-        fresh_errors.write.mode("overwrite").parquet(self.path("errors", batch_id))
-        why = F.when(F.col("columns").isNull(), "unknown_relation").otherwise("column_count")
-        unnamed = events_without_change(seq_msgs, history, changes).select(*SESSION_KEY, "seq", why.alias("reason"))
+        frame_errors(fresh).write.mode("overwrite").parquet(self.path("errors", batch_id))
+        why = F.when(F.col("described").isNull(), "unknown_relation").otherwise("column_count")
+        unnamed = events.where("not arity_ok").select(*SESSION_KEY, "seq", why.alias("reason"))
         unnamed.unionByName(late).distinct().write.mode("overwrite").parquet(self.path("rejected", batch_id))
 
         # 2. optional running outputs
         if self.summary:
             earlier = _batch_dirs(spark, self.path("summary"), SUMMARY_SCHEMA, before=batch_id)
-            new_tx = transaction_summary(changes).join(
+            new_tx = transaction_summary(placed).join(
                 earlier.select("source_id", "commit_lsn"), ["source_id", "commit_lsn"], "left_anti"
             )
             new_tx.write.mode("overwrite").parquet(self.path("summary", batch_id))
         if self.stats:
-            self._stats(fresh, changes, commits).write.mode("overwrite").parquet(self.path("stats", batch_id))
+            self._stats(fresh, placed, commits).write.mode("overwrite").parquet(self.path("stats", batch_id))
         if self.report:
             self._report(fresh, seq_msgs, batch_id)
         self.apply_changes(changes, batch_id)
 
         # 3. durable positions: only what step 1 wrote, nothing for an empty batch
-        self._write_positions(changes, batch_id)
+        self._write_positions(placed, batch_id)
 
         # 4. context for the next micro-batch
         self._pending(frames, msgs).write.mode("overwrite").parquet(f"{self.out}/context/pending/v={batch_id}")

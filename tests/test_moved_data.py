@@ -11,7 +11,7 @@ from slotwise.operators.changes import build_changes
 from slotwise.operators.replay import merge_sources
 from slotwise.sources.change_lines import ingest_change_lines, read_change_files
 from slotwise.sources.tables import CHANGE_LINES_SCHEMA, FRAMES_SCHEMA
-from slotwise.streaming import line_stream
+from slotwise.streaming import frame_stream, line_stream
 from slotwise.streaming.frame_stream import FrameStreamJob, row_origins, written_changes
 
 # A made-up transaction of one table, sent in two sessions; only the second one describes the table.
@@ -73,3 +73,15 @@ def test_rejected_lines_are_found_by_a_table_of_their_own(spark, tmp_path, monke
     job(read_change_files(spark, str(tmp_path / "in")), 0)
     assert [(r.source_id, r.file_name, r.line_no) for r in job.rejected(spark).collect()] == [("src", "a", 1)]
     assert ["source_id", "file_name", "line_no"] in tables
+
+
+def test_stream_writes_row_images_only_once_before_its_change_files(spark, tmp_path, monkeypatch):
+    """Decoded messages hold them; frames and events are not written as tables with images or payloads again."""
+    cut, tables = frame_stream.cut_lineage, []
+    monkeypatch.setattr(frame_stream, "cut_lineage", lambda df: tables.append(set(df.columns)) or cut(df))
+    job = FrameStreamJob(str(tmp_path), summary=True, stats=True, report=True)
+    job(frames(spark, {7: [(1, TABLE), (2, BEGIN), (3, BOAT)]}), 0)
+    job(frames(spark, {7: [(3, BOAT), (4, COMMIT)]}), 1)
+    assert tables and not any(columns & {"payload", "before", "after", "new_tuple"} for columns in tables)
+    assert written_changes(spark, job.out).count() == 1
+    assert [(r.n_events, r.tables) for r in frame_stream.stream_summary(spark, job.out).collect()] == [(1, ["sea.boats"])]

@@ -7,6 +7,7 @@ import datetime as dt
 import payloads
 from pyspark.sql import functions as F
 
+from slotwise.operators import apply, enrich
 from slotwise.operators.changes import build_changes
 from slotwise.operators.replay import merge_sources
 from slotwise.sources.change_lines import ingest_change_lines, read_change_files
@@ -85,3 +86,29 @@ def test_stream_writes_row_images_only_once_before_its_change_files(spark, tmp_p
     assert tables and not any(columns & {"payload", "before", "after", "new_tuple"} for columns in tables)
     assert written_changes(spark, job.out).count() == 1
     assert [(r.n_events, r.tables) for r in frame_stream.stream_summary(spark, job.out).collect()] == [(1, ["sea.boats"])]
+
+
+def test_rows_are_looked_up_by_position_and_moved_once(spark, monkeypatch):
+    """A made-up harbour whose long note is not sent again: neither time line carries its values."""
+    schema = (
+        "source_id STRING, schema STRING, table STRING, operation STRING, before MAP<STRING,STRING>, before_kind STRING, "
+        "after MAP<STRING,STRING>, unchanged_columns ARRAY<STRING>, event_index BIGINT, lsn BIGINT, commit_lsn BIGINT"
+    )
+    events = spark.createDataFrame([
+        ("a", "sea", "ports", "insert", None, None, {"id": "P", "name": "Old", "note": "long"}, [], 0, 10, 11),
+        ("a", "sea", "boats", "insert", None, None, {"id": "1", "port": "P"}, [], 0, 20, 21),
+        ("a", "sea", "ports", "update", None, None, {"id": "P", "name": "New"}, ["note"], 0, 30, 31),
+        ("a", "sea", "boats", "update", None, None, {"id": "1"}, ["port"], 1, 32, 31),
+        ("a", "sea", "ports", "delete", {"id": "P"}, "key", None, [], 0, 40, 41),
+        ("a", "sea", "boats", "insert", None, None, {"id": "2", "port": "P"}, [], 0, 50, 51),
+    ], schema)
+    lines = []
+    for module in (apply, enrich):
+        monkeypatch.setattr(module, "last_marker_before", lambda df, *a, _find=module.last_marker_before, **b: lines.append(df.schema.simpleString()) or _find(df, *a, **b))
+    found = enrich.rows_at_reference(events, ("sea", "boats"), "port", ("sea", "ports"))
+    assert {(r.lsn, r.row_id, r.reference, *sorted((r.referenced or {}).items())) for r in found.collect()} == {
+        (20, "1", "P", ("id", "P"), ("name", "Old"), ("note", "long")),
+        (32, "1", "P", ("id", "P"), ("name", "New"), ("note", "long")),
+        (50, "2", "P"),
+    }
+    assert lines and not any("map<" in line for line in lines)

@@ -118,33 +118,32 @@ def report_of_counts(counts: DataFrame, until: Column | None = None) -> DataFram
     """The report that :func:`tick_counts` add up to.
 
     It ends at each source's last frame, or at the timestamp ``until`` where that is later, so that silent sources are
-    reported as well.
+    reported as well.  Only counts are moved and sorted: ticks without any are laid out last.
     """
-    last = F.max("last_us") if until is None else F.greatest(F.max("last_us"), F.unix_micros(until))
-    bounds = counts.groupBy("source_id").agg(_tick_at_or_after(F.min("first_us")).alias("_first"), _tick_at_or_after(last).alias("_last"))
-    contrib = counts.select(
-        "source_id", F.col("tick_us").alias("_tick_us"), F.col("bytes").alias("_bytes"), F.col("wal_end").alias("_wal_end"),
-        F.col("events").alias("_events"), F.col("transactions").alias("_tx"),
+    source = Window.partitionBy("source_id")
+    ordered = source.orderBy("_tick_us")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    per = counts.where("source_id is not null").repartition("source_id").groupBy("source_id", F.col("tick_us").alias("_tick_us")).agg(
+        *(F.sum(c).alias(c) for c in ("events", "transactions", "bytes")), F.max("wal_end").alias("last_received"),
+        F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"),
     )
-    grid = tick_grid(bounds, "source_id", "_first", "_last")
-    # Contributions falling before the first tick fold into it; none fall after the last.
-    lined = grid.join(contrib, ["source_id", "_tick_us"], "full").join(bounds, "source_id")
-    lined = lined.withColumn("_tick_us", F.greatest("_tick_us", "_first")).where(
-        F.col("_tick_us") <= F.col("_last")
-    )
-    per = lined.groupBy("source_id", "_tick_us").agg(
-        F.sum("_events").alias("_events"), F.sum("_tx").alias("_tx"),
-        F.sum("_bytes").alias("_bytes"), F.max("_wal_end").alias("_wal_end"),
+    last = F.max("last_us").over(source)
+    first = _tick_at_or_after(F.min("first_us").over(source))
+    last = _tick_at_or_after(last if until is None else F.greatest(last, F.unix_micros(until)))
+    totals = {f"cum_{c}": F.sum(c).over(so_far) for c in ("events", "transactions", "bytes")} | {"last_received": F.max("last_received").over(so_far)}
+    known = per.select(
+        "source_id", F.greatest("_tick_us", first).alias("_from"), (F.lead("_tick_us").over(ordered) - TICK_MICROS).alias("_to"),
+        first.alias("_first"), last.alias("_last"), (F.row_number().over(ordered) == 1).alias("_opens"), *(v.alias(k) for k, v in totals.items()),
     )
-    w = Window.partitionBy("source_id").orderBy("_tick_us").rowsBetween(Window.unboundedPreceding, 0)
+    # Totals hold until the next tick that changes them; the first ones are preceded by ticks without any.
+    spans = known.withColumns({"_start": F.when(F.col("_opens"), F.col("_first")).otherwise(F.col("_from")), "_end": F.least("_to", "_last")})
+    ticks = spans.where("_start <= _end and _first <= _last").withColumn("_tick_us", F.explode(F.sequence("_start", "_end", F.lit(TICK_MICROS))))
+    reached = F.col("_tick_us") >= F.col("_from")
     zero = F.lit(0).cast("bigint")
-    return per.select(
-        "source_id",
-        F.timestamp_micros("_tick_us").alias("tick"),
-        F.coalesce(F.sum("_events").over(w), zero).cast("bigint").alias("cum_events"),
-        F.coalesce(F.sum("_tx").over(w), zero).cast("bigint").alias("cum_transactions"),
-        F.coalesce(F.sum("_bytes").over(w), zero).cast("bigint").alias("cum_bytes"),
-        F.max("_wal_end").over(w).alias("last_received"),
+    return ticks.select(
+        "source_id", F.timestamp_micros("_tick_us").alias("tick"),
+        *(F.coalesce(F.when(reached, F.col(c)), zero).cast("bigint").alias(c) for c in ("cum_events", "cum_transactions", "cum_bytes")),
+        F.when(reached, F.col("last_received")).alias("last_received"),
     )
 
 

@@ -212,7 +212,7 @@ class FrameStreamJob:
         report = report_of_counts(earlier.unionByName(counts), F.lit(newest).cast("timestamp"))
         touched = counts.groupBy("source_id").agg(F.timestamp_micros(F.min(F.least("tick_us", "first_us"))).alias("_from"))
         changed = F.col("tick") >= F.coalesce(F.col("_from"), F.lit(reported).cast("timestamp"), F.col("tick"))
-        report.join(touched, "source_id", "left").where(changed).drop("_from").write.mode("overwrite").parquet(self.path("report", batch_id))
+        report.join(F.broadcast(touched), "source_id", "left").where(changed).drop("_from").write.mode("overwrite").parquet(self.path("report", batch_id))
 
     def _write_positions(self, changes: DataFrame, batch_id: int) -> None:
         changes.groupBy("source_id").agg(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from slotwise.operators import apply, enrich
 from slotwise.operators.changes import build_changes
+from slotwise.operators.metrics import report_of_counts
 from slotwise.operators.replay import merge_sources
 from slotwise.sources.change_lines import ingest_change_lines, read_change_files
 from slotwise.sources.tables import CHANGE_LINES_SCHEMA, FRAMES_SCHEMA
@@ -112,3 +113,16 @@ def test_rows_are_looked_up_by_position_and_moved_once(spark, monkeypatch):
         (50, "2", "P"),
     }
     assert lines and not any("map<" in line for line in lines)
+
+
+def test_silent_ticks_of_the_report_are_laid_out_after_all_moves(spark):
+    tick = 10_000_000
+    counts = spark.createDataFrame(
+        [("a", 3 * tick, 5, 2, 1, 90, 2 * tick, 2 * tick + 1), ("a", 6 * tick, 7, 1, 1, 80, 5 * tick + 1, 6 * tick - 1)],
+        frame_stream.TICKS_SCHEMA,
+    )
+    report = report_of_counts(counts)
+    rows = [(r.cum_events, r.cum_transactions, r.cum_bytes, r.last_received) for r in report.orderBy("tick").collect()]
+    assert rows == [(0, 0, 0, None), (2, 1, 5, 90), (2, 1, 5, 90), (2, 1, 5, 90), (3, 2, 12, 90)]
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert -1 < plan.find("Generate") < plan.find("Exchange")

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from slotwise.operators import apply, enrich
 from slotwise.operators.changes import build_changes
+from slotwise.operators.decode import decode_frames
 from slotwise.operators.metrics import report_of_counts
 from slotwise.operators.replay import merge_sources
+from slotwise.operators.transactions import sequence_messages, without_images
 from slotwise.sources.change_lines import ingest_change_lines, read_change_files
 from slotwise.sources.tables import CHANGE_LINES_SCHEMA, FRAMES_SCHEMA
 from slotwise.streaming import frame_stream, line_stream
@@ -126,3 +128,10 @@ def test_silent_ticks_of_the_report_are_laid_out_after_all_moves(spark):
     assert rows == [(0, 0, 0, None), (2, 1, 5, 90), (2, 1, 5, 90), (2, 1, 5, 90), (3, 2, 12, 90)]
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert -1 < plan.find("Generate") < plan.find("Exchange")
+
+
+def test_copies_are_dropped_in_the_order_that_framing_sorts_by(spark):
+    sent = [(1, TABLE), (2, BEGIN), (3, BOAT), (3, BOAT), (4, COMMIT), (4, COMMIT)]
+    placed = sequence_messages(without_images(decode_frames(frames(spark, {7: sent}))))
+    assert sorted((r.seq, r.tx_events) for r in placed.collect() if r.kind != "relation") == [(2, 0), (3, 0), (4, 1)]
+    assert "first(recv_ts" not in placed._jdf.queryExecution().executedPlan().toString()

@@ -142,7 +142,8 @@ class PreviewJob(FrameStreamJob):
 
     def _write_changes(self, changes: DataFrame, batch_id: int) -> None:
         columns = [c.split()[0] for c in EVENT_SCHEMA.split(", ")]
-        changes.select(*columns, F.lit(True).alias("best_effort")).write.mode("overwrite").parquet(self.path("preview", batch_id))
+        rows = changes.select(*columns, F.lit(True).alias("best_effort"))
+        rows.write.mode("overwrite").option("compression", "zstd").parquet(self.path("preview", batch_id))
 
     def _write_positions(self, changes: DataFrame, batch_id: int) -> None:
         pass

@@ -135,3 +135,10 @@ def test_copies_are_dropped_in_the_order_that_framing_sorts_by(spark):
     placed = sequence_messages(without_images(decode_frames(frames(spark, {7: sent}))))
     assert sorted((r.seq, r.tx_events) for r in placed.collect() if r.kind != "relation") == [(2, 0), (3, 0), (4, 1)]
     assert "first(recv_ts" not in placed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_previewed_events_are_packed(spark, tmp_path):
+    job = line_stream.PreviewJob(str(tmp_path))
+    job(frames(spark, {7: [(1, TABLE), (2, BEGIN), (3, BOAT), (4, COMMIT)]}), 0)
+    assert {p.name.split(".", 1)[1] for p in tmp_path.glob("preview/*/part-*")} == {"zstd.parquet"}
+    assert [r.after["name"] for r in line_stream.previewed_events(spark, job.out).collect()] == ["Gull"]
